@@ -62,7 +62,7 @@ def stream_snapshot_normalize(spark: SparkSession, landing: str, store: str, sta
 
 def current_stage_lines(spark: SparkSession, stage: str) -> DataFrame:
     """Lines of the newest staged version of every file across epochs."""
-    raw = spark.read.option("wholetext", "true").text(f"{stage}/epoch=*/transformed_data/*/*.csv")
+    raw = spark.read.text(f"{stage}/epoch=*/transformed_data/*/*.csv", wholetext=True)
     path = file_path_text(F.col("_metadata.file_path"))
     tagged = raw.select("value", "_metadata",
                         F.regexp_extract(path, r"/epoch=([0-9]+)/", 1).cast("int").alias("_epoch"),
