@@ -18,7 +18,7 @@ from dataclasses import dataclass, field
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Window, SparkSession
 from pyspark.sql import functions as F
 
 from tracklake.ml import features as FT
@@ -148,7 +148,6 @@ def feature_importance(model: PopularityModel, n: int = 10) -> DataFrame:
     named = feature_names(model).join(weights, "index", "left") \
         .withColumn("importance", F.coalesce("importance", F.lit(0.0)))
     top = named.orderBy(F.col("importance").desc(), F.col("feature").asc()).limit(n)
-    from pyspark.sql import Window
     w = Window.orderBy(F.col("importance").desc(), F.col("feature").asc())
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "feature", "importance")
 

@@ -8,7 +8,7 @@ and the top-artists view under a date slicer.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracklake.functions.dates import utc_date
@@ -82,7 +82,8 @@ def load_batch_summary(song: DataFrame, album: DataFrame, artist: DataFrame) ->
                 .select("snapshot_id", F.lit(name).alias("t"), "n", "lo", "hi"))
 
     parts = _union_all([part(song, "song"), part(album, "album"), part(artist, "artist")])
-    run_at = F.to_timestamp(F.col("snapshot_id"), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
+    # The run stamp is UTC; an explicit zone keeps the session time zone out of it.
+    run_at = F.concat(F.col("snapshot_id"), F.lit("Z")).try_cast("timestamp")
     first = F.col("first_loaded_at")
     return (parts.groupBy("snapshot_id")
             .agg(F.sum(F.when(F.col("t") == "song", F.col("n")).otherwise(0)).alias("song_rows"),
@@ -102,7 +103,6 @@ def top_songs_by_popularity(song: DataFrame, n: int = 10) -> DataFrame:
             .groupBy("song_id").agg(F.max("popularity").alias("popularity")))
     top = best.orderBy(F.col("popularity").desc(), F.col("song_id").asc()).limit(n)
     # ``top`` holds at most n rows, so ranking it in one window is cheap.
-    from pyspark.sql import Window
     w = Window.orderBy(F.col("popularity").desc(), F.col("song_id").asc())
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "song_id", "popularity")
 

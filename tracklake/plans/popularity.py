@@ -7,7 +7,7 @@ reporting steps (predictions, metrics, importances, residuals) reuse one fit.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Window, SparkSession
 from pyspark.sql import functions as F
 
 from tracklake.functions.dates import parse_added_at, parse_release_date, utc_date
@@ -75,7 +75,6 @@ def training_report(model: RF.PopularityModel, rows: DataFrame) -> DataFrame:
 
 def pending_song_features(responses: DataFrame) -> DataFrame:
     """Filled nine-column rows for each distinct track of the responses (first occurrence)."""
-    from pyspark.sql import Window
     items = parsed_items(responses, dedupe=False).where(F.col("item.track.id").isNotNull())
     t = F.col("item.track")
     first = Window.partitionBy("song_id").orderBy("snapshot_id", "playlist_pos", "item_pos")
