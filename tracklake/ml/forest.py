@@ -26,6 +26,7 @@ from tracklake.ml import features as FT
 NUM_TREES = 100
 SEED = 42
 DEFAULT_MAX_DEPTH = 10
+ROWS_PER_PARTITION = 50_000
 
 
 @dataclass
@@ -105,6 +106,9 @@ def fit(rows: DataFrame, max_depth: int = DEFAULT_MAX_DEPTH, num_trees: int = NU
         .select("song_id", "features", "label").checkpoint()
     stats = train.agg(F.count(F.lit(1)).alias("n"), F.min("label").alias("lo"),
                       F.max("label").alias("hi")).first()
+    # Every partition builds split statistics for every open node, so the
+    # partition count follows the row count instead of the shuffle setting.
+    train = train.repartition(max(1, -(-int(stats["n"]) // ROWS_PER_PARTITION)))
     forest = RandomForestRegressor(
         numTrees=num_trees, maxDepth=max_depth, seed=seed, featureSubsetStrategy="all",
         subsamplingRate=1.0, maxMemoryInMB=1024,
