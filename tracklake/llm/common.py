@@ -7,6 +7,7 @@ regular expressions cut at exactly these characters.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,3 +60,23 @@ def connected_components(links: DataFrame) -> DataFrame:
         if state == before:
             return edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
         before = state
+
+
+def gather_runs(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray, picks: np.ndarray) -> np.ndarray:
+    """Concatenate the runs ``values[starts[p]:starts[p] + lengths[p]]`` for each p of ``picks``."""
+    sizes = lengths[picks]
+    ends = np.cumsum(sizes)
+    if not len(ends):
+        return values[:0]
+    return values[np.repeat(starts[picks] - (ends - sizes), sizes) + np.arange(ends[-1])]
+
+
+class Numbering(dict):
+    """Numbers keys in the order in which they are first looked up."""
+
+    def __missing__(self, key):
+        number = self[key] = len(self)
+        return number
+
+    def of(self, keys) -> np.ndarray:
+        return np.fromiter(map(self.__getitem__, keys), np.int64, len(keys))
