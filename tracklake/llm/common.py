@@ -7,7 +7,11 @@ regular expressions cut at exactly these characters.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -80,3 +84,49 @@ class Numbering(dict):
 
     def of(self, keys) -> np.ndarray:
         return np.fromiter(map(self.__getitem__, keys), np.int64, len(keys))
+
+
+def pack_numbers(numbers: np.ndarray) -> bytes:
+    """Unsigned 32-bit numbers as one compressed frame, all lowest bytes first."""
+    octets = np.ascontiguousarray(numbers, "<u4").view(np.uint8).reshape(-1, 4)
+    return zstandard.compress(np.ascontiguousarray(octets.T).tobytes(), 3)
+
+
+def unpack_numbers(frame: bytes) -> np.ndarray:
+    octets = np.frombuffer(zstandard.decompress(frame), np.uint8).reshape(4, -1)
+    return np.ascontiguousarray(octets.T).reshape(-1).view("<u4")
+
+
+class Runs:
+    """Arrays of ids of different lengths, kept end to end."""
+
+    def __init__(self):
+        self.values, self.lengths = np.zeros(0, np.uint32), np.zeros(0, np.int64)
+        self.starts = self.lengths
+
+    def add(self, lists: list[list[int]]) -> None:
+        self.add_flat(np.fromiter((i for ids in lists for i in ids), np.uint32), np.array([len(x) for x in lists], np.int64))
+
+    def add_flat(self, values: np.ndarray, lengths: np.ndarray) -> None:
+        self.values = np.concatenate((self.values, values))
+        self.lengths = np.concatenate((self.lengths, lengths))
+        self.starts = np.cumsum(self.lengths) - self.lengths
+
+    def gather(self, picks: np.ndarray) -> np.ndarray:
+        return gather_runs(self.values, self.starts, self.lengths, picks)
+
+
+def in_pieces(batches: Iterator[pa.RecordBatch], most: int = 1 << 20) -> Iterator[tuple[list, list[bytes]]]:
+    """Ids and UTF-8 texts of a few rows at a time: about ``most`` bytes, or one longer text."""
+    for batch in batches:
+        ids, texts, size = [], [], 0
+        for i, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").cast(pa.binary())):
+            raw = text.as_py() or b""
+            ids.append(i)
+            texts.append(raw)
+            size += len(raw)
+            if size >= most:
+                yield ids, texts
+                ids, texts, size = [], [], 0
+        if ids:
+            yield ids, texts

@@ -29,7 +29,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tracklake.llm.common import Numbering, documents, gather_runs, stored
+from tracklake.llm.common import Numbering, Runs, documents, in_pieces, stored
 from tracklake.session import run_folder
 
 MAGIC = b"TPL1"
@@ -154,25 +154,6 @@ class WordEncoder:
         self.of_word.add_flat(self.of_part.gather(picks), np.diff(ends[np.concatenate(([0], np.cumsum(counts)))]))
 
 
-class Runs:
-    """Arrays of ids of different lengths, kept end to end."""
-
-    def __init__(self):
-        self.values, self.lengths = np.zeros(0, np.uint32), np.zeros(0, np.int64)
-        self.starts = self.lengths
-
-    def add(self, lists: list[list[int]]) -> None:
-        self.add_flat(np.fromiter((i for ids in lists for i in ids), np.uint32), np.array([len(x) for x in lists], np.int64))
-
-    def add_flat(self, values: np.ndarray, lengths: np.ndarray) -> None:
-        self.values = np.concatenate((self.values, values))
-        self.lengths = np.concatenate((self.lengths, lengths))
-        self.starts = np.cumsum(self.lengths) - self.lengths
-
-    def gather(self, picks: np.ndarray) -> np.ndarray:
-        return gather_runs(self.values, self.starts, self.lengths, picks)
-
-
 _ENCODERS: dict[str, WordEncoder] = {}
 
 
@@ -219,22 +200,6 @@ def write_token_files(docs: DataFrame, path: str, model: str, end_id: int = END_
      .write.option("maxRecordsPerFile", SEGMENTS_PER_FILE).text(path, lineSep="\n"))
 
 
-def in_pieces(batches: Iterator[pa.RecordBatch], most: int = 1 << 20) -> Iterator[tuple[list, list[bytes]]]:
-    """Ids and UTF-8 texts of a few rows at a time: about ``most`` bytes, or one longer text."""
-    for batch in batches:
-        ids, texts, size = [], [], 0
-        for i, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").cast(pa.binary())):
-            raw = text.as_py() or b""
-            ids.append(i)
-            texts.append(raw)
-            size += len(raw)
-            if size >= most:
-                yield ids, texts
-                ids, texts, size = [], [], 0
-        if ids:
-            yield ids, texts
-
-
 def read_token_files(spark: SparkSession, path: str, digest: Callable[[np.ndarray], int]) -> DataFrame:
     """One row per document of the files below ``path``.
 
