@@ -130,3 +130,40 @@ def in_pieces(batches: Iterator[pa.RecordBatch], most: int = 1 << 20) -> Iterato
                 ids, texts, size = [], [], 0
         if ids:
             yield ids, texts
+
+
+def run_sums(numbers: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Sums of consecutive runs of ``numbers`` whose lengths are ``counts``."""
+    sums = np.concatenate(([0], np.cumsum(numbers)))
+    return np.diff(sums[np.concatenate(([0], np.cumsum(counts)))])
+
+
+#: Distinct words that one Python worker remembers before it starts anew.
+REMEMBERED_WORDS = 600_000
+
+
+class WordRuns:
+    """Turns texts into numbers word by word; each distinct word is worked out once.
+
+    A subclass says in :meth:`learn` which run of numbers stands for a word.
+    """
+
+    def __init__(self):
+        self.forget()
+
+    def forget(self) -> None:
+        self.words, self.of_word = Numbering(), Runs()
+
+    def learn(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The runs of new words end to end, and their lengths."""
+        raise NotImplementedError
+
+    def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers of all texts in one array, and how many each text has."""
+        if len(self.words) > REMEMBERED_WORDS:
+            self.forget()
+        split = [t.split() for t in texts]
+        picks = self.words.of([w for words in split for w in words])
+        if len(self.words) > len(self.of_word.lengths):
+            self.of_word.add_flat(*self.learn(list(self.words)[len(self.of_word.lengths):]))
+        return self.of_word.gather(picks), run_sums(self.of_word.lengths[picks], np.array([len(words) for words in split], np.int64))

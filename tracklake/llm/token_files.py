@@ -29,7 +29,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tracklake.llm.common import Numbering, Runs, documents, in_pieces, stored
+from tracklake.llm.common import Numbering, Runs, WordRuns, documents, in_pieces, run_sums, stored
 from tracklake.session import run_folder
 
 MAGIC = b"TPL1"
@@ -37,8 +37,6 @@ BLOCK_IDS = 1 << 16
 SEGMENT_IDS = 1 << 21
 SEGMENTS_PER_FILE = 8
 END_ID = 2
-#: Distinct words whose ids one Python worker remembers before it starts anew.
-REMEMBERED_WORDS = 600_000
 PUNCTUATION = b"!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 
 
@@ -106,12 +104,12 @@ def read_documents(content: bytes, head: dict, body: int) -> tuple[list[int | No
     return ids, np.frombuffer(zstandard.decompress(content[body + first : body + first + second]), "<i8")
 
 
-class WordEncoder:
+class WordEncoder(WordRuns):
     """Encodes texts with a ``tokenizers`` model that never joins words across white space.
 
-    Each distinct word goes through the library once and is then looked up.  Before
-    that, A-Z are lower-cased, as the model's own normaliser does, and punctuation
-    is cut from the end of a word, where its pre-tokeniser always cuts.
+    Each distinct word goes through the library once.  Before that, A-Z are
+    lower-cased, as the model's own normaliser does, and punctuation is cut from
+    the end of a word, where its pre-tokeniser always cuts.
     """
 
     def __init__(self, model: str):
@@ -120,29 +118,15 @@ class WordEncoder:
 
         self.library = Tokenizer.from_str(model)
         self.library.encode_special_tokens = True
-        self.forget()
+        super().__init__()
 
     def forget(self) -> None:
-        self.words, self.parts = Numbering(), Numbering()
-        self.of_word, self.of_part = Runs(), Runs()
-
-    def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts in one array, and the number of ids of each text."""
-        if len(self.words) > REMEMBERED_WORDS:
-            self.forget()
-        split = [t.split() for t in texts]
-        picks = self.words.of([w for words in split for w in words])
-        self._learn()
-        sizes = np.concatenate(([0], np.cumsum(self.of_word.lengths[picks])))
-        ends = np.cumsum([len(words) for words in split])
-        return self.of_word.gather(picks), np.diff(sizes[np.concatenate(([0], ends))])
-
-    def _learn(self) -> None:
-        new = list(self.words)[len(self.of_word.lengths):]
-        if not new:
-            return
+        super().forget()
+        self.parts, self.of_part = Numbering(), Runs()
+
+    def learn(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         parts, counts = [], []
-        for word in new:
+        for word in words:
             core = word.lower().rstrip(PUNCTUATION)
             pair = [p for p in (core, word[len(core):]) if p]
             parts += pair
@@ -150,8 +134,7 @@ class WordEncoder:
         picks = self.parts.of(parts)
         unseen = [p.decode("utf-8", "replace") for p in list(self.parts)[len(self.of_part.lengths):]]
         self.of_part.add([e.ids for e in self.library.encode_batch_fast(unseen, add_special_tokens=False)])
-        ends = np.concatenate(([0], np.cumsum(self.of_part.lengths[picks])))
-        self.of_word.add_flat(self.of_part.gather(picks), np.diff(ends[np.concatenate(([0], np.cumsum(counts)))]))
+        return self.of_part.gather(picks), run_sums(self.of_part.lengths[picks], np.array(counts))
 
 
 _ENCODERS: dict[str, WordEncoder] = {}
