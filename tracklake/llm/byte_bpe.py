@@ -13,7 +13,6 @@ from __future__ import annotations
 import base64
 import json
 import os
-import struct
 import zlib
 from collections.abc import Iterator
 
@@ -27,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
-from tracklake.llm.common import Numbering, Runs, documents, gather_runs, in_pieces, pack_numbers, stored, unpack_numbers
+from tracklake.llm.common import Numbering, Runs, documents, gather_runs, in_pieces, join_frames, pack_numbers, split_frames, stored, unpack_numbers
 
 #: How the published rank files expect a text to be cut.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -74,23 +73,13 @@ class TextCutter:
         return self.of_piece.gather(picks), np.diff(ends[np.concatenate(([0], np.cumsum([len(x) for x in split])))])
 
 
-def _join(frames: list[bytes]) -> bytes:
-    return struct.pack(f"<{len(frames) + 1}I", len(frames), *map(len, frames)) + b"".join(frames)
-
-
-def _frames(data: bytes) -> list[bytes]:
-    n = struct.unpack_from("<I", data)[0]
-    ends = np.cumsum((4 * n + 4, *struct.unpack_from(f"<{n}I", data, 4))).tolist()
-    return [data[a:b] for a, b in zip(ends, ends[1:])]
-
-
 def _block_rows(name: str, buckets: int, cutter: TextCutter, ids: list, flat: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
     """A block's documents as one row, and its words as one row per bucket."""
     words = list(cutter.words)
     order = np.argsort(-np.bincount(flat, minlength=len(words)), kind="stable")
     rank = np.empty(len(words), np.int64)
     rank[order] = np.arange(len(words))
-    rows = [(DOCUMENTS, _join([zstandard.compress(json.dumps(ids).encode(), 3), pack_numbers(counts), pack_numbers(rank[flat])]))]
+    rows = [(DOCUMENTS, join_frames([zstandard.compress(json.dumps(ids).encode(), 3), pack_numbers(counts), pack_numbers(rank[flat])]))]
     held: dict[int, tuple[list[int], list[bytes]]] = {}
     for place, k in enumerate(order.tolist()):
         word = words[k].encode("utf-8", "replace")
@@ -98,7 +87,7 @@ def _block_rows(name: str, buckets: int, cutter: TextCutter, ids: list, flat: np
         places.append(place)
         packed.append(word)
     for bucket, (places, packed) in held.items():
-        rows.append((bucket, _join([pack_numbers(np.diff(places, prepend=0)), pack_numbers(np.array([len(w) for w in packed])),
+        rows.append((bucket, join_frames([pack_numbers(np.diff(places, prepend=0)), pack_numbers(np.array([len(w) for w in packed])),
                                     zstandard.compress(b"".join(packed), 3)])))
     return pa.RecordBatch.from_arrays([pa.array([name] * len(rows)), pa.array([r[0] for r in rows], pa.int32()),
                                        pa.array([r[1] for r in rows], pa.binary())], ["block", "bucket", "data"])
@@ -153,7 +142,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
         library, known = own_encoding(sent.value), {}
         out = []
         for data in table.column("data"):
-            places, lengths, text = _frames(data.as_py())
+            places, lengths, text = split_frames(data.as_py())
             raw, ends = zstandard.decompress(text), np.cumsum(unpack_numbers(lengths)).tolist()
             found = []
             for a, b in zip([0, *ends], ends):
@@ -162,7 +151,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
                 if ids is None:
                     ids = known[word] = library.encode_ordinary(word.decode("utf-8"))
                 found.append(ids)
-            out.append(_join([places, pack_numbers(np.array([len(x) for x in found])),
+            out.append(join_frames([places, pack_numbers(np.array([len(x) for x in found])),
                               pack_numbers(np.fromiter((i for x in found for i in x), np.uint32))]))
         return table.set_column(table.column_names.index("data"), "data", pa.array(out, pa.binary()))
 
@@ -170,7 +159,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
         """Put a block's documents together from the ids of its words."""
         places, lengths, values = [], [], []
         for bucket, data in zip(table.column("bucket").to_pylist(), table.column("data")):
-            frames = _frames(data.as_py())
+            frames = split_frames(data.as_py())
             if bucket == DOCUMENTS:
                 ids, counts, flat = json.loads(zstandard.decompress(frames[0])), unpack_numbers(frames[1]), unpack_numbers(frames[2])
             else:
@@ -216,7 +205,7 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
 
 def with_digests(decoded: DataFrame) -> DataFrame:
     """Token count, and SHA-256 of the ids in decimals joined by commas and of the text."""
-    decimals = F.array_join(F.col("ids").cast("array<string>"), ",")
+    decimals = F.arrayjoin_frames(F.col("ids").cast("array<string>"), ",")
     return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                           F.sha2(decimals.cast("binary"), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 

@@ -7,6 +7,7 @@ regular expressions cut at exactly these characters.
 
 from __future__ import annotations
 
+import struct
 from collections.abc import Iterator
 
 import numpy as np
@@ -167,3 +168,14 @@ class WordRuns:
         if len(self.words) > len(self.of_word.lengths):
             self.of_word.add_flat(*self.learn(list(self.words)[len(self.of_word.lengths):]))
         return self.of_word.gather(picks), run_sums(self.of_word.lengths[picks], np.array([len(words) for words in split], np.int64))
+
+
+def join_frames(frames: list[bytes]) -> bytes:
+    """Several byte strings as one, with their lengths in front."""
+    return struct.pack(f"<{len(frames) + 1}I", len(frames), *map(len, frames)) + b"".join(frames)
+
+
+def split_frames(data: bytes) -> list[bytes]:
+    n = struct.unpack_from("<I", data)[0]
+    ends = np.cumsum((4 * n + 4, *struct.unpack_from(f"<{n}I", data, 4))).tolist()
+    return [data[a:b] for a, b in zip(ends, ends[1:])]
