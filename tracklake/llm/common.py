@@ -8,12 +8,12 @@ regular expressions cut at exactly these characters.
 from __future__ import annotations
 
 import struct
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracklake.session import run_folder
@@ -36,6 +36,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Evaluate ``value`` once for all its uses."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """Map each linked node to the smallest node it can reach.
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracklake.llm.common import connected_components, documents, stored
+from tracklake.llm.common import connected_components, documents, let, stored
 
 MAX_EDITS = 1
 #: Shorter lines are only ever equal or different: one edit can change their meaning.
@@ -64,6 +64,33 @@ def probe_keys(edits: int) -> Column:
     return F.array(*keys)
 
 
+def _characters(text: Column) -> Column:
+    return F.filter(F.split(text, ""), lambda c: c != "")
+
+
+def common_prefix(a: Column, b: Column) -> Column:
+    """Length of the common start of two texts, up to a million characters, by halving steps."""
+    most = F.least(F.length(a), F.length(b))
+
+    def further(found: Column, step: Column) -> Column:
+        end = found + step
+        return F.when((end <= most) & (F.substring(a, F.lit(1), end) == F.substring(b, F.lit(1), end)), end).otherwise(found)
+
+    return F.aggregate(F.array(*[F.lit(1 << k) for k in range(19, -1, -1)]), F.lit(0), further)
+
+
+def near(a: Column, b: Column, edits: int) -> Column:
+    """:func:`within_edits` on what is left of two texts without their common start and end."""
+
+    def from_ends(pair: Column) -> Column:
+        same = common_prefix(F.reverse(pair["a"]), F.reverse(pair["b"]))
+        return let(same, lambda n: within_edits(F.substring(pair["a"], F.lit(1), F.length(pair["a"]) - n),
+                                                F.substring(pair["b"], F.lit(1), F.length(pair["b"]) - n), edits))
+
+    rest = let(common_prefix(a, b), lambda n: F.struct(F.substring(a, n + 1, F.length(a)).alias("a"), F.substring(b, n + 1, F.length(b)).alias("b")))
+    return F.when(mostly_shared(a, b, edits), let(rest, from_ends)).otherwise(False)
+
+
 def within_edits(a: Column, b: Column, edits: int) -> Column:
     """Whether two texts differ by at most ``edits`` insertions, deletions and replacements.
 
@@ -90,8 +117,8 @@ def within_edits(a: Column, b: Column, edits: int) -> Column:
             return F.struct(*[column.alias(f"r{e}") for e, column in enumerate(new)])
         return move
 
-    chars = F.transform(F.split(a, ""), lambda c, i: F.struct(c.alias("c"), i.alias("i")))
-    final = F.element_at(F.transform(F.array(F.split(b, "")), lambda other: F.aggregate(chars, start, step(other), lambda s: s[f"r{edits}"])), 1)
+    chars = F.transform(_characters(a), lambda c, i: F.struct(c.alias("c"), i.alias("i")))
+    final = F.element_at(F.transform(F.array(_characters(b)), lambda other: F.aggregate(chars, start, step(other), lambda s: s[f"r{edits}"])), 1)
     gap = F.length(b) - F.length(a)
     return (F.abs(gap) <= edits) & (F.call_function("shiftright", final, gap + edits).bitwiseAND(F.lit(1).cast("long")) == 1)
 
@@ -122,9 +149,7 @@ def line_links(docs: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN_NEA
     wanted = met.select(F.explode(F.array("a", "b")).alias("line_id")).distinct()
     texts = stored(lines.select("line_id", "line").join(wanted, "line_id", "left_semi").dropDuplicates(["line_id"]), "line-texts")
     left, right = texts.toDF("a", "left_line"), texts.toDF("b", "right_line")
-    return met.join(left, "a").join(right, "b").where(
-        F.when(mostly_shared(F.col("left_line"), F.col("right_line"), edits),
-               within_edits(F.col("left_line"), F.col("right_line"), edits)).otherwise(False)).select("a", "b")
+    return met.join(left, "a").join(right, "b").where(near(F.col("left_line"), F.col("right_line"), edits)).select("a", "b")
 
 
 def line_groups(docs: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN_NEAR_CHARS) -> DataFrame:

@@ -13,13 +13,12 @@ vote patterns with their counts, a table bounded by the number of rules.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracklake.llm.common import WORD, documents, stored
+from tracklake.llm.common import WORD, documents, let, stored
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
@@ -31,11 +30,6 @@ ITERATIONS = 25
 GOOD, BAD = 1, -1
 
 
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once for all its uses."""
-    return F.element_at(F.transform(F.array(value), use), 1)
-
-
 def _repeated_words(words: Column) -> Column:
     """How many words stand in a window of three words that occurs twice or more.
 
@@ -50,7 +44,7 @@ def _repeated_words(words: Column) -> Column:
         covered = F.flatten(F.transform(same, lambda x: F.array(x["at"], x["at"] + 1, x["at"] + 2)))
         return F.size(F.array_distinct(covered))
 
-    return F.when(F.size(words) < 4, 0).otherwise(_let(F.sort_array(window), repeated))
+    return F.when(F.size(words) < 4, 0).otherwise(let(F.sort_array(window), repeated))
 
 
 def text_measures(docs: DataFrame) -> DataFrame:
@@ -61,9 +55,9 @@ def text_measures(docs: DataFrame) -> DataFrame:
     """
     text = F.coalesce("text", F.lit(""))
     words = F.regexp_extract_all("_text", F.lit(WORD), F.lit(0))
-    counts = _let(words, lambda w: F.struct(F.size(w).alias("n_words"), _repeated_words(w).alias("n_repeat_words")))
+    counts = let(words, lambda w: F.struct(F.size(w).alias("n_words"), _repeated_words(w).alias("n_repeat_words")))
     lines = F.filter(F.split("_text", "\n", -1), lambda x: F.translate(x, SPACES, "") != "")
-    line_counts = _let(lines, lambda x: F.struct(F.size(x).alias("n_lines"), (F.size(x) - F.size(F.array_distinct(x))).alias("n_dup_lines")))
+    line_counts = let(lines, lambda x: F.struct(F.size(x).alias("n_lines"), (F.size(x) - F.size(F.array_distinct(x))).alias("n_dup_lines")))
     without = lambda chars: F.length("_text") - F.length(F.translate("_text", chars, ""))
     return (docs.select("doc_id", text.alias("_text"))
             .select("doc_id", counts.alias("w"), line_counts.alias("l"),
