@@ -18,12 +18,12 @@ from tracklake.llm.common import connected_components, documents, let, stored
 MAX_EDITS = 1
 #: Shorter lines are only ever equal or different: one edit can change their meaning.
 MIN_NEAR_CHARS = 20
-SPACE = r"[\x20\x09-\x0D]+"
+SPACES = " \t\n\x0b\x0c\r"
 
 
 def corpus_lines(docs: DataFrame) -> DataFrame:
     """``doc_id, line_no, line, line_id`` of every line with a word, without outer white space."""
-    trimmed = F.regexp_replace("raw", rf"^{SPACE}|{SPACE}\z", "")
+    trimmed = F.btrim("raw", F.lit(SPACES))
     return (docs.select("doc_id", F.posexplode(F.split("text", "\n", -1)).alias("line_no", "raw"))
             .select("doc_id", "line_no", trimmed.alias("line")).where("line != ''")
             .withColumn("line_id", F.xxhash64("line")))
