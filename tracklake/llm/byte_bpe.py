@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
-from tracklake.llm.common import Numbering, Runs, documents, gather_runs, in_pieces, join_frames, pack_numbers, split_frames, stored, unpack_numbers
+from tracklake.llm.common import Numbering, Runs, documents, gather_runs, in_pieces, join_frames, pack_numbers, run_sums, split_frames, unpack_numbers
 
 #: How the published rank files expect a text to be cut.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -135,10 +135,14 @@ def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """
     sent = docs.sparkSession.sparkContext.broadcast(ranks)
     partitions = docs.select("doc_id").rdd.getNumPartitions()
-    blocks = stored(_blocks(docs, max(MIN_BUCKETS, partitions)), "bpe-blocks")
+    # A block's documents pass through the first shuffle as a bucket of their own.
+    alone = F.when(F.col("bucket") == DOCUMENTS, -1 - F.pmod(F.hash("block"), F.lit(1 << 20))).otherwise(F.col("bucket"))
+    blocks = _blocks(docs, max(MIN_BUCKETS, partitions)).withColumn("bucket", alone.cast("int"))
 
     def meet(table: pa.Table) -> pa.Table:
         """Encode each distinct word of a bucket once, for all blocks that hold it."""
+        if table.column("bucket")[0].as_py() < 0:
+            return table
         library, known = own_encoding(sent.value), {}
         out = []
         for data in table.column("data"):
@@ -160,7 +164,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
         places, lengths, values = [], [], []
         for bucket, data in zip(table.column("bucket").to_pylist(), table.column("data")):
             frames = split_frames(data.as_py())
-            if bucket == DOCUMENTS:
+            if bucket < 0:
                 ids, counts, flat = json.loads(zstandard.decompress(frames[0])), unpack_numbers(frames[1]), unpack_numbers(frames[2])
             else:
                 for part, frame in zip((places, lengths, values), frames):
@@ -172,17 +176,18 @@ def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
         where = np.concatenate(places)
         first, size = np.empty(len(where), np.int64), np.empty(len(where), np.int64)
         first[where], size[where] = np.cumsum(length) - length, length
-        flat = flat.astype(np.int64)
-        ends = np.concatenate(([0], np.cumsum(size[flat])))[np.concatenate(([0], np.cumsum(counts, dtype=np.int64)))]
-        return _lists(ids, ends, gather_runs(np.concatenate(values), first, size, flat))
+        sizes = run_sums(size[flat], counts)
+        known, at, made = np.concatenate(values), np.concatenate(([0], np.cumsum(counts, dtype=np.int64))), []
+        for k in range(0, len(ids), 64):  # a few documents at a time, to hold their places only
+            made.append(gather_runs(known, first, size, flat[at[k] : at[min(k + 64, len(ids))]]))
+        return _lists(ids, np.concatenate(([0], np.cumsum(sizes))), np.concatenate(made))
 
     def _lists(ids: list, ends: np.ndarray, values: np.ndarray) -> pa.Table:
         lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values.astype(np.int32)))
         return pa.table({"doc_id": pa.array(ids, pa.int64()), "ids": lists})
 
-    words = blocks.where(F.col("bucket") != DOCUMENTS).groupBy("bucket").applyInArrow(meet, blocks.schema)
-    return (words.unionByName(blocks.where(F.col("bucket") == DOCUMENTS)).groupBy("block")
-            .applyInArrow(assemble, "doc_id long, ids array<int>"))
+    met = blocks.groupBy("bucket").applyInArrow(meet, "block string, bucket int, data binary")
+    return met.groupBy("block").applyInArrow(assemble, "doc_id long, ids array<int>")
 
 
 def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
