@@ -147,7 +147,7 @@ def line_links(docs: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN_NEA
     probe = keyed.select(F.explode("reach").alias("key"), F.col("line_id").alias("b"))
     met = stored(index.join(probe, "key").where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "line-pairs")
     wanted = met.select(F.explode(F.array("a", "b")).alias("line_id")).distinct()
-    texts = stored(lines.select("line_id", "line").join(wanted, "line_id", "left_semi").dropDuplicates(["line_id"]), "line-texts")
+    texts = stored(lines.select("line_id", "line").join(wanted.hint("merge"), "line_id", "left_semi").dropDuplicates(["line_id"]), "line-texts")
     left, right = texts.toDF("a", "left_line"), texts.toDF("b", "right_line")
     return met.join(left, "a").join(right, "b").where(near(F.col("left_line"), F.col("right_line"), edits)).select("a", "b")
 
