@@ -140,8 +140,8 @@ def in_pieces(batches: Iterator[pa.RecordBatch], most: int = 1 << 20) -> Iterato
 
 def run_sums(numbers: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """Sums of consecutive runs of ``numbers`` whose lengths are ``counts``."""
-    sums = np.concatenate(([0], np.cumsum(numbers)))
-    return np.diff(sums[np.concatenate(([0], np.cumsum(counts)))])
+    sums = np.concatenate(([0], np.cumsum(numbers, dtype=np.int64)))
+    return np.diff(sums[np.concatenate(([0], np.cumsum(counts, dtype=np.int64)))])
 
 
 #: Distinct words that one Python worker remembers before it starts anew.
