@@ -63,7 +63,7 @@ def test_split_fields(spark):
     assert got[2] == [None]
     assert got[3] == ["a", None]
     assert got[4] == ["x,y", 'He said "hi"', "pad", None, "", '"abc"def']
-    assert got[5] == ["NULL", '"q"', "Ísold"]
+    assert got[5] == ["NULL", "q", "Ísold"]
 
 
 def test_csv_round_trip(spark):
@@ -73,3 +73,14 @@ def test_csv_round_trip(spark):
     line = df.select(csv_line([F.col(c) for c in df.columns]).alias("l"))
     back = line.select(split_fields(F.col("l"))).first()[0]
     assert back == list(values[0])
+
+
+def test_dates_reject_a_trailing_line_feed(spark):
+    df = spark.createDataFrame([("2024-01-01\n",), ("2024-01-01",)], "t string")
+    assert [r[0] is None for r in df.select(parse_release_date(F.col("t"))).collect()] == [True, False]
+
+
+def test_split_long_and_padded_quoted_fields(spark):
+    long = "x" * 100_000
+    df = spark.createDataFrame([(f'a, "x,y" ,"{long}"',)], "line string")
+    assert df.select(split_fields(F.col("line"))).first()[0] == ["a", "x,y", long]

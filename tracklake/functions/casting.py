@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-INT_RE = r"^[+-]?[0-9]+$"
+INT_RE = r"^[+-]?[0-9]+\z"
 
 
 def int_ok(text: Column) -> Column:

@@ -16,18 +16,18 @@ from pyspark.sql import functions as F
 MIN_YEAR = 1678
 MAX_YEAR = 2261
 
-YEAR_RE = r"^[0-9]{4}$"
-YEAR_MONTH_RE = r"^[0-9]{4}-(0[1-9]|1[0-2])$"
-DAY_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+YEAR_RE = r"^[0-9]{4}\z"
+YEAR_MONTH_RE = r"^[0-9]{4}-(0[1-9]|1[0-2])\z"
+DAY_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 # YYYY-MM-DDTHH:MM:SS, optional fraction, then Z or a numeric offset.
 ISO_INSTANT_RE = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?"
-    r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)$"
+    r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)\z"
 )
 # Staged song_added: a date, optionally followed by a time and an offset.
 STAGED_DATETIME_RE = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?"
-    r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)?)?$"
+    r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)?)?\z"
 )
 
 
@@ -72,7 +72,7 @@ def staged_datetime_ok(text: Column) -> Column:
 
 def _staged_instant(text: Column) -> Column:
     # A date alone is midnight UTC; a time without an offset is read as UTC.
-    has_zone = text.rlike(r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)$") & (F.length(text) > 10)
+    has_zone = text.rlike(r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)\z") & (F.length(text) > 10)
     iso = F.regexp_replace(text, r"^([0-9]{4}-[0-9]{2}-[0-9]{2}) ", "$1T")
     return (
         F.when(F.length(text) == 10, F.concat(text, F.lit("T00:00:00Z")).try_cast("timestamp"))

@@ -164,7 +164,7 @@ def regression_metrics(scored: DataFrame) -> DataFrame:
                    F.sum(F.col("label") * F.col("label")).alias("sll"))
     sst = F.col("sll") - F.col("sl") * F.col("sl") / F.col("n")
     return s.select(F.col("n").cast("bigint"), (F.col("sse") / F.col("n")).alias("mse"),
-                    (F.lit(1.0) - F.col("sse") / sst).alias("r2"))
+                    (F.lit(1.0) - F.try_divide("sse", sst)).alias("r2"))
 
 
 def save(model: PopularityModel, path: str) -> None:

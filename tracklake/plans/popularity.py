@@ -69,7 +69,7 @@ def training_report(model: RF.PopularityModel, rows: DataFrame) -> DataFrame:
     return agg.select(F.lit(counts["train_rows"]).cast("bigint").alias("train_rows"),
                       F.lit(counts["test_rows"]).cast("bigint").alias("test_rows"),
                       F.lit(model.num_features).cast("int").alias("num_features"),
-                      "test_mse", (F.lit(1.0) - F.col("sse") / sst).alias("test_r2"),
+                      "test_mse", (F.lit(1.0) - F.try_divide("sse", sst)).alias("test_r2"),
                       "baseline_mse")
 
 
