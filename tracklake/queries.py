@@ -17,6 +17,7 @@ from tracklake import tables as TB
 from tracklake.ml import features as FT
 from tracklake.ml import forest as RF
 from tracklake.operators import approx as AP
+from tracklake.operators import drift as DR
 from tracklake.operators import normalize as N
 from tracklake.operators import quality as Q
 from tracklake.operators import views as V
@@ -333,3 +334,11 @@ def popularity_model_training(spark: SparkSession, folder: str) -> DataFrame:
 def popularity_model_scoring(spark: SparkSession, folder: str) -> DataFrame:
     model, _ = _model(spark, folder)
     return POP.score_pending(model, TB.playlist_response(spark, folder))
+
+
+def popularity_drift(spark: SparkSession, folder: str) -> DataFrame:
+    return DR.popularity_drift(TB.song(spark, folder))
+
+
+def stage_duplicate_files(spark: SparkSession, folder: str) -> DataFrame:
+    return DR.stage_duplicate_files(TB.staged_line(spark, folder))
