@@ -11,6 +11,7 @@ from tracklake.operators import normalize as N
 from tracklake.plans import dashboard as DB
 from tracklake.plans import pipeline as PL
 from tracklake.sources import files, raw_json, staged_csv, warehouse
+from tracklake.streaming import ingest
 
 
 def _sorted(df):
@@ -125,3 +126,91 @@ def test_full_refresh_adds_staged_rows(spark, data_root, scratch):
     batches = N.normalize_snapshots(tables.playlist_response(spark, folder))
     assert out["song"].rows_added == batches.songs.count()
     assert out["artist"].rows_added == batches.artists.count()
+
+
+def _response(snapshot: str, pos: int, ids: list[str]) -> tuple:
+    """A made-up playlist response with one item per track id."""
+    items = [{"added_at": "2025-01-01T00:00:00Z", "track": {
+        "id": i, "name": f"Line\nbreak, \"{i}\"", "duration_ms": 1000, "popularity": 5,
+        "album": {"id": f"b{i}", "name": "B", "release_date": "2024", "total_tracks": 3},
+        "artists": [{"id": "a", "name": "A"}]}} for i in ids]
+    return snapshot, pos, f"list {pos}", json.dumps({"items": items, "total": len(ids)})
+
+
+def test_late_playlists_are_staged_and_loaded_once(spark, scratch):
+    snapshot = "2025-01-01T00:00:00.000001"
+    columns = "snapshot_id string, playlist_pos int, playlist_name string, response string"
+    inbox, stage, archive = f"{scratch}/inbox", f"{scratch}/stage", f"{scratch}/archive"
+
+    def arrive(*rows, **known):
+        PL.land_responses(spark.createDataFrame(list(rows), columns), inbox, **known)
+        counts = {r.entity: r.rows for r in PL.raw_snapshot_transform(spark, inbox, stage, archive).collect()}
+        PL.staged_csv_load(staged_csv.read_stage_files(spark, stage), f"{scratch}/warehouse")
+        assert files.list_files(spark, inbox, "raw_*") == []
+        songs = [r.song_id for r in warehouse.read_warehouse(spark, f"{scratch}/warehouse")["song"].collect()]
+        assert counts["songs"] == len(songs)
+        return counts["artist"], sorted(songs)
+
+    first, late = _response(snapshot, 0, ["s1", "s2"]), _response(snapshot, 1, ["s2", "s3"])
+    assert arrive(first) == (1, ["s1", "s2"])
+    assert arrive(late) == (1, ["s1", "s2", "s3"])
+    assert arrive(first, late, archive=archive) == (1, ["s1", "s2", "s3"])
+    assert arrive(late, archive=archive) == (1, ["s1", "s2", "s3"])
+    assert arrive(_response(snapshot, 2, ["s4", "s1"]), archive=archive) == (1, ["s1", "s2", "s3", "s4"])
+
+
+def test_batch_and_stream_loads_share_tables(spark, scratch):
+    # Made-up staged files: a header-only one, a line break in a name, a long padded field.
+    head = ",".join(schemas.STAGED_HEADERS["artist"])
+    stem = "transformed_data/artist_data/artist_transformed_2025-01-0"
+    names = [f"{stem}{i} 00_00_00.000001.csv" for i in (1, 2, 3)]
+    bodies = [[head], [head, 'a1,"x\ny",u'], [head, f'a2, "{"z" * 100_000}, ""q""" ,u', "a3,plain,u"]]
+    rows = [(n, i + 1, t) for n, body in zip(names, bodies) for i, t in enumerate(body)]
+    lines = spark.createDataFrame(rows, "file_name string, line_no int, line string")
+    files.write_named_files(lines, "file_name", "line", "line_no", f"{scratch}/stage")
+    whole = staged_csv.read_stage_files(spark, f"{scratch}/stage")
+    assert whole.count() == lines.count()
+
+    def stored():
+        artists = warehouse.read_warehouse(spark, f"{scratch}/warehouse")["artist"]
+        return {r.artist_id: r.artist_name for r in artists.collect()}, artists.count()
+
+    PL.staged_csv_load(whole.where(F.col("file_name") == names[1]), f"{scratch}/warehouse")
+    assert stored() == ({"a1": "x\ny"}, 1)
+    ledger = ingest.stream_auto_ingest(spark, f"{scratch}/stage", f"{scratch}/warehouse", f"{scratch}/checkpoint")
+    assert {r.file_name: r.rows_loaded for r in ledger.collect()} == dict(zip(names, [0, 1, 2]))
+    everything = {"a1": "x\ny", "a2": "z" * 100_000 + ', "q"', "a3": "plain"}
+    assert stored() == (everything, 3)
+    PL.staged_csv_load(whole, f"{scratch}/warehouse")
+    # A load that ended before its marker does not show.
+    unfinished = warehouse.read_warehouse(spark, f"{scratch}/warehouse")["artist"]
+    unfinished.write.parquet(f"{scratch}/warehouse/artist/load=unfinished")
+    assert stored() == (everything, 3)
+
+
+def test_table_load_keeps_null_ids(spark, scratch):
+    # A made-up staged file.
+    name = "transformed_data/songs_data/songs_transformed_2025-01-01 00_00_00.000001.csv"
+    text = [",".join(schemas.STAGED_HEADERS["songs"]), ",noid,1000,u,5,2025-01-01,b,a"]
+    lines = spark.createDataFrame([(name, i + 1, t) for i, t in enumerate(text)],
+                                  "file_name string, line_no int, line string")
+    assert [(r.song_id, r.song_name) for r in PL.table_load(lines, f"{scratch}/w").collect()] == [(None, "noid")]
+
+
+def test_refresh_run_again_adds_nothing(spark, data_root, scratch):
+    folder = f"{data_root}/sf0.001"
+    args = spark, tables.playlist_response(spark, folder), tables.warehouse(spark, folder), scratch
+    first = {r.table_name: r for r in PL.full_refresh_run(*args).collect()}
+    for r in PL.full_refresh_run(*args).collect():
+        assert (r.rows_before, r.rows_added, r.rows_after) == (first[r.table_name].rows_after, 0, first[r.table_name].rows_after)
+
+
+def test_published_views_show_appended_rows(spark, data_root, scratch):
+    for name, df in tables.warehouse(spark, f"{data_root}/sf0.001").items():
+        df.write.parquet(f"{scratch}/{name}")
+        spark.read.parquet(f"{scratch}/{name}").createOrReplaceTempView(name)
+    DB.bi_view_publish(spark)
+    before = spark.table("listener_engagement_heatmap").agg(F.sum("total_popularity")).first()[0]
+    tables.song(spark, f"{data_root}/sf0.001").write.mode("append").parquet(f"{scratch}/song")
+    DB.refresh_views(spark)
+    assert spark.table("listener_engagement_heatmap").agg(F.sum("total_popularity")).first()[0] == 2 * before

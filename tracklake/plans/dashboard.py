@@ -1,7 +1,8 @@
 """Publishing the ten analytical views for BI clients.
 
 ``bi_view_publish`` registers the views by name as session views: they are
-lazy plans over the tables, so a later load shows in the next select.
+lazy plans over the tables.  Spark remembers which files a view reads, so a job that
+has appended rows calls ``refresh_views`` and the next select shows them.
 ``dashboard_refresh`` materialises them as Parquet tables, each replaced on
 every refresh and written in its view's order.
 """
@@ -55,8 +56,7 @@ def bi_view_publish(spark: SparkSession, table_names: dict[str, str] | None = No
     """Register the ten views over the session tables ``song``, ``album``, ``artist``.
 
     ``table_names`` maps each table to the session table or view that holds
-    it.  The views resolve those names when they are selected, so rows loaded
-    later show in the next select.  Returns each view's current row count.
+    it.  Returns each view's current row count.
     """
     names = table_names or {"song": "song", "album": "album", "artist": "artist"}
     tables = {t: spark.table(n) for t, n in names.items()}
@@ -68,6 +68,12 @@ def bi_view_publish(spark: SparkSession, table_names: dict[str, str] | None = No
     return _counts(spark, frames)
 
 
+def refresh_views(spark: SparkSession) -> None:
+    """List the files below the published views anew, after rows were appended."""
+    for view in VIEW_NAMES:
+        spark.catalog.refreshTable(view)
+
+
 def dashboard_refresh(tables: dict[str, DataFrame], out_dir: str, as_of=None) -> DataFrame:
     """Write each view as the Parquet table ``out_dir/<view>``, replacing the last refresh.
 

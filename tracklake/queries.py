@@ -86,6 +86,11 @@ def top_bottom_artists(spark: SparkSession, folder: str) -> DataFrame:
     return V.top_bottom_artists(s, r, a)
 
 
+def artist_metrics_by_id(spark: SparkSession, folder: str) -> DataFrame:
+    s, a, r = _tables(spark, folder)
+    return V.artist_metrics_by_id(s, r, a)
+
+
 # ---- quality and derived questions ------------------------------------------
 
 def daily_record_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,9 +7,8 @@ lines are clustered into one task, sorted, and written as one part file - and
 then moves each part file to its final name.  The moves are metadata calls on
 the driver, one per file; no data passes through the driver.
 
-A target that already exists is left as it is: names are derived from the
-snapshot id, so the same name always means the same content, and a rerun is
-a no-op instead of a rewrite.  The temporary write folder is created by the
+A target that already exists is left as it is, so a rerun is a no-op instead of a
+rewrite.  Callers give changed content another name.  The temporary write folder is created by the
 call and removed by it.
 """
 
@@ -17,10 +16,13 @@ from __future__ import annotations
 
 import urllib.parse
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+RENAME_THREADS = 16
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -63,30 +65,52 @@ def write_named_files(df: DataFrame, name: Column | str, line: Column | str,
     fs, _ = _fs(spark, tmp)
     jvm = spark.sparkContext._jvm
     Path = jvm.org.apache.hadoop.fs.Path
-    written = []
-    parts = fs.globStatus(Path(f"{tmp}/_name=*/part-*"))
-    for status in parts or []:
+
+    def place(status) -> str | None:
         src = status.getPath()
         rel = urllib.parse.unquote(src.getParent().getName()[len("_name="):])
         dst = Path(f"{root}/{rel}")
         if fs.exists(dst):
-            continue
+            return None
         fs.mkdirs(dst.getParent())
-        if fs.rename(src, dst):
-            written.append(rel)
+        return rel if fs.rename(src, dst) else None
+
+    with ThreadPoolExecutor(RENAME_THREADS) as pool:
+        written = [rel for rel in pool.map(place, fs.globStatus(Path(f"{tmp}/_name=*/part-*")) or []) if rel]
     fs.delete(Path(tmp), True)
     return written
 
 
-def move(spark: SparkSession, src: str, dst_folder: str) -> bool:
-    """Move one file into ``dst_folder`` keeping its base name."""
-    fs, s = _fs(spark, src)
-    jvm = spark.sparkContext._jvm
-    d = jvm.org.apache.hadoop.fs.Path(f"{dst_folder.rstrip('/')}/{s.getName()}")
-    fs.mkdirs(d.getParent())
-    if fs.exists(d):
-        return False
-    return bool(fs.rename(s, d))
+def move(spark: SparkSession, paths: list[str], dst_folder: str) -> None:
+    """Move files into ``dst_folder``, keeping their base names.
+
+    A name that is taken there gets a further ending, so nothing stays behind and
+    nothing is replaced.
+    """
+    if not paths:
+        return
+    fs, _ = _fs(spark, paths[0])
+    Path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs.mkdirs(Path(dst_folder))
+
+    def place(path: str) -> None:
+        src = Path(path)
+        stem, dot, ending = src.getName().rpartition(".")
+        dst = Path(dst_folder, src.getName())
+        if fs.exists(dst):
+            dst = Path(dst_folder, f"{stem}~{uuid.uuid4().hex}{dot}{ending}")
+        if not fs.rename(src, dst):
+            raise OSError(f"could not move {path} to {dst_folder}")
+
+    with ThreadPoolExecutor(RENAME_THREADS) as pool:
+        list(pool.map(place, paths))
+
+
+def create_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file; one call, so it is there or not."""
+    fs, p = _fs(spark, path)
+    fs.mkdirs(p.getParent())
+    fs.create(p, True).close()
 
 
 def file_path_text(col: Column) -> Column:

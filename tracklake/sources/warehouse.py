@@ -7,6 +7,10 @@ row per staged file name ever loaded).  Loads are plain appends, as in the
 warehouse the dashboards were built on: keys are not unique and nothing is
 merged.
 
+Every load, from a batch job or a stream, writes its own ``load=<id>`` folder in
+each dataset and ends with an empty marker file ``_commits/<id>``.  Readers take
+only loads with a marker, so a load that died half way never shows.
+
 Staged lines are validated by position.  The first failing rule gives the
 reason: ``stray_header`` (the line repeats the header), ``field_count``,
 ``missing_id``, ``bad_integer`` and ``bad_date``.
@@ -15,6 +19,7 @@ reason: ``stray_header`` (the line repeats the header), ``field_count``,
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,11 +27,15 @@ from pyspark.sql import functions as F
 from tracklake import schemas
 from tracklake.functions.casting import int_ok, strict_int
 from tracklake.functions.dates import staged_date, staged_datetime_ok, strict_date_ok
-from tracklake.sources.files import exists
-from tracklake.sources.staged_csv import csv_scan, snapshot_of
+from tracklake.sources.files import create_marker, list_files
+from tracklake.sources.staged_csv import csv_scan, entity_of, parse_lines, snapshot_of
 
 LOADED_FILES = "_loaded_files"
 REJECTS = "_rejects"
+COMMITS = "_commits"
+REJECT_COLUMNS = "file_name string, line_no int, entity string, reason string"
+SUMMARY_COLUMNS = ("file_name string, entity string, status string, rows_loaded bigint, "
+                   "stray_headers bigint, failed_lines bigint")
 POLICIES = ("skip_file", "continue", "abort")
 
 # Positions of integer and date fields per staged entity.
@@ -56,8 +65,11 @@ def _all_true(conds: list[Column]) -> Column:
     return out
 
 
-def reject_reason(parsed: DataFrame) -> DataFrame:
-    """Add ``reason``: the first failing validation rule of each parsed line, or null."""
+def reject_reason(parsed: DataFrame, need_ids: bool = True) -> DataFrame:
+    """Add ``reason``: the first failing validation rule of each parsed line, or null.
+
+    Without ``need_ids`` a line may have a null in its id column.
+    """
     header = _per_entity(lambda e: F.array(*[F.lit(h) for h in schemas.STAGED_HEADERS[e]]))
     width = _per_entity(lambda e: F.lit(len(schemas.STAGED_HEADERS[e])))
     ints_ok = _per_entity(lambda e: _all_true([_f(i).isNull() | int_ok(_f(i))
@@ -67,7 +79,7 @@ def reject_reason(parsed: DataFrame) -> DataFrame:
         + [_f(i).isNull() | strict_date_ok(_f(i)) for i in _DATE_FIELDS[e]]))
     reason = (F.when(F.coalesce(F.col("fields") == header, F.lit(False)), F.lit("stray_header"))
               .when(F.size("fields") != width, F.lit("field_count"))
-              .when(_f(0).isNull(), F.lit("missing_id"))
+              .when(F.lit(need_ids) & _f(0).isNull(), F.lit("missing_id"))
               .when(~ints_ok, F.lit("bad_integer"))
               .when(~dates_ok, F.lit("bad_date")))
     return parsed.withColumn("reason", reason)
@@ -100,14 +112,19 @@ def typed_rows(checked: DataFrame, entity: str) -> DataFrame:
 
 
 def file_summary(checked: DataFrame, on_error: str = "skip_file") -> DataFrame:
-    """Per staged file: entity, status, rows to load, stray headers and failed lines."""
+    """Per staged file: entity, status, rows to load, stray headers and failed lines.
+
+    ``checked`` may hold the files' own header lines (line 1), which count as nothing,
+    so that a file without data lines has its row too.
+    """
     if on_error not in POLICIES:
         raise ValueError(f"on_error must be one of {POLICIES}")
+    data = F.col("line_no") > 1
     per_file = (checked.groupBy("file_name", "entity")
-                .agg(F.count_if(F.col("reason") == "stray_header").alias("stray_headers"),
-                     F.count_if(F.col("reason").isNotNull() & (F.col("reason") != "stray_header"))
+                .agg(F.count_if(data & (F.col("reason") == "stray_header")).alias("stray_headers"),
+                     F.count_if(data & F.col("reason").isNotNull() & (F.col("reason") != "stray_header"))
                      .alias("failed_lines"),
-                     F.count_if(F.col("reason").isNull()).alias("passing")))
+                     F.count_if(data & F.col("reason").isNull()).alias("passing")))
     if on_error == "skip_file":
         status = F.when(F.col("failed_lines") > 0, F.lit("skipped")).otherwise(F.lit("loaded"))
     elif on_error == "continue":
@@ -127,82 +144,73 @@ def table_path(warehouse: str, table: str) -> str:
     return f"{warehouse.rstrip('/')}/{table}"
 
 
-def create_tables(spark: SparkSession, warehouse: str) -> None:
-    """Create the three tables as empty typed Parquet datasets if they are absent."""
-    for table, schema in schemas.TABLE_SCHEMAS.items():
-        path = table_path(warehouse, table)
-        if not exists(spark, path):
-            spark.createDataFrame([], schema).write.mode("append").parquet(path)
+def committed_loads(spark: SparkSession, warehouse: str) -> list[str]:
+    """Ids of the finished loads, from their marker files (metadata only)."""
+    return sorted(path.rsplit("/", 1)[1] for path in list_files(spark, table_path(warehouse, COMMITS)))
 
 
-def read_warehouse(spark: SparkSession, warehouse: str) -> dict[str, DataFrame]:
-    """The three tables with their declared and lineage columns (batch folders included)."""
-    return {t: spark.read.parquet(table_path(warehouse, t)).select(*[f.name for f in s.fields])
-            for t, s in schemas.TABLE_SCHEMAS.items()}
+def read_loads(spark: SparkSession, warehouse: str, table: str, schema, loads: list[str]) -> DataFrame:
+    """The rows that the given loads wrote to one dataset of the warehouse."""
+    if not loads:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*[f"{table_path(warehouse, table)}/load={i}" for i in loads])
 
 
-def append(df: DataFrame, warehouse: str, table: str) -> None:
-    """Append rows with the table's full column list (declared plus lineage)."""
-    schema = schemas.TABLE_SCHEMAS[table]
-    df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]) \
-        .write.mode("append").parquet(table_path(warehouse, table))
+def read_warehouse(spark: SparkSession, warehouse: str) -> dict[str, DataFrame]:
+    """The three tables, declared and lineage columns, as of the loads finished by now."""
+    loads = committed_loads(spark, warehouse)
+    return {t: read_loads(spark, warehouse, t, s, loads) for t, s in schemas.TABLE_SCHEMAS.items()}
 
 
-def loaded_file_names(spark: SparkSession, warehouse: str) -> DataFrame | None:
-    path = table_path(warehouse, LOADED_FILES)
-    return spark.read.parquet(path) if exists(spark, path) else None
+def loaded_files(spark: SparkSession, warehouse: str) -> DataFrame:
+    """One summary row per staged file that was ever loaded or skipped."""
+    return read_loads(spark, warehouse, LOADED_FILES, SUMMARY_COLUMNS, committed_loads(spark, warehouse))
 
 
 def load_staged_lines(lines: DataFrame, warehouse: str, on_error: str = "skip_file",
-                      loaded_at: Column | None = None, batch: int | None = None) -> DataFrame:
+                      loaded_at: Column | None = None, load_id: str | None = None,
+                      need_ids: bool = True) -> DataFrame:
     """Validate staged lines and append passing rows to the warehouse tables.
 
     Files already recorded in ``_loaded_files`` are left out, so each file
     name loads at most once across runs; equal content under two names loads
-    twice.  Appends go first and the ledger row last, so a file appears as
-    loaded only after its rows are written.  Returns the ledger rows of the
-    input's files.
+    twice.  Returns the ledger rows of the input's files.
 
-    With ``batch`` (a micro-batch id) every write goes to a ``batch=<id>``
-    folder in overwrite mode, so replaying the same batch after a failure
-    rewrites the same files instead of appending twice.
+    A stream gives each micro-batch its own ``load_id``.  A replayed batch then
+    rewrites its unfinished load, or does nothing if that load was finished.
     """
     spark = lines.sparkSession
     if loaded_at is None:
         loaded_at = F.lit(_dt.datetime.now(_dt.timezone.utc)).cast("timestamp")
-    if batch is None:
-        create_tables(spark, warehouse)
+    load_id = load_id or f"run-{uuid.uuid4().hex}"
+    if load_id not in committed_loads(spark, warehouse):
+        _write_load(lines, warehouse, on_error, loaded_at, load_id, need_ids)
+    names = lines.select("file_name").distinct()
+    return loaded_files(spark, warehouse).join(names, "file_name", "left_semi")
+
+
+def _write_load(lines: DataFrame, warehouse: str, on_error: str, loaded_at: Column, load_id: str,
+                need_ids: bool) -> None:
+    spark = lines.sparkSession
 
     def write(df: DataFrame, table: str) -> None:
-        if batch is None:
-            df.write.mode("append").parquet(table_path(warehouse, table))
-        else:
-            df.write.mode("overwrite").parquet(f"{table_path(warehouse, table)}/batch={batch}")
-
-    ledger = loaded_file_names(spark, warehouse)
-    if ledger is not None and batch is not None:
-        ledger = ledger.where(F.col("batch") != batch)
-    fresh = lines.where(F.col("file_name").rlike(r"transformed_data/(songs|album|artist)_data/"))
-    if ledger is not None:
-        fresh = fresh.join(ledger.select("file_name"), "file_name", "left_anti")
-    checked = reject_reason(csv_scan(fresh))
-    summary = file_summary(checked, on_error).cache()
+        df.write.mode("overwrite").parquet(f"{table_path(warehouse, table)}/load={load_id}")
+
+    done = loaded_files(spark, warehouse).select("file_name")
+    fresh = lines.where(entity_of(F.col("file_name")) != "").join(done, "file_name", "left_anti")
+    checked = reject_reason(parse_lines(fresh), need_ids).persist()
+    summary = file_summary(checked, on_error).persist()
+    data = checked.where(F.col("line_no") > 1)
     loadable = summary.where(F.col("status") == "loaded").select("file_name")
+    passing = data.where(F.col("reason").isNull()).join(loadable, "file_name", "left_semi")
     for entity, table in schemas.ENTITY_TABLE.items():
-        rows = typed_rows(checked, entity).join(loadable, F.col("source_file") == F.col("file_name"),
-                                                "left_semi")
-        schema = schemas.TABLE_SCHEMAS[table]
-        write(rows.withColumn("loaded_at", loaded_at)
-              .select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]), table)
-    write(checked.where(F.col("reason").isNotNull())
-          .select("file_name", "line_no", "entity", "reason"), REJECTS)
+        write(typed_rows(passing, entity).withColumn("loaded_at", loaded_at)
+              .select(*[F.col(f.name).cast(f.dataType) for f in schemas.TABLE_SCHEMAS[table].fields]), table)
+    write(data.where(F.col("reason").isNotNull()).select("file_name", "line_no", "entity", "reason"), REJECTS)
     write(summary.withColumn("loaded_at", loaded_at), LOADED_FILES)
+    create_marker(spark, f"{table_path(warehouse, COMMITS)}/{load_id}")
     summary.unpersist()
-    names = lines.select("file_name").distinct()
-    done = spark.read.parquet(table_path(warehouse, LOADED_FILES))
-    return (done.join(names, "file_name", "left_semi")
-            .select("file_name", "entity", "status", "rows_loaded", "stray_headers",
-                    "failed_lines"))
+    checked.unpersist()
 
 
 def table_preview(table: DataFrame, n: int = 10) -> DataFrame:

@@ -11,18 +11,21 @@ file source archives processed input files.
 
 ``stream_auto_ingest`` reads staged CSV files as they arrive, each file whole,
 and loads each batch into the warehouse with the same validation as the batch
-loader.  The load ledger keeps a file name from loading twice, and the
-batch-id folders make a replayed batch rewrite instead of append.
+loader and into the same tables.  The load ledger keeps a file name from loading
+twice, and each batch is one load of its own, which a replay finds finished or
+writes anew.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tracklake import schemas
 from tracklake.operators.normalize import normalize_snapshots, snapshot_assemble
-from tracklake.sources.files import _fs, file_path_text
+from tracklake.sources.files import file_path_text
 from tracklake.sources.raw_json import fetches_from_documents
 from tracklake.sources.staged_csv import (
     csv_sink,
@@ -30,16 +33,17 @@ from tracklake.sources.staged_csv import (
     lines_of_files,
     snapshot_of,
 )
-from tracklake.sources.warehouse import load_staged_lines, table_path, LOADED_FILES
+from tracklake.sources.warehouse import load_staged_lines, loaded_files
 
 
 def stream_snapshot_normalize(spark: SparkSession, landing: str, store: str, stage: str,
                               checkpoint: str, archive: str | None = None,
-                              files_per_batch: int = 1) -> None:
+                              files_per_batch: int | None = None) -> None:
     """Drain the response landing folder into staged files (see module docstring)."""
     reader = (spark.readStream.schema(schemas.PLAYLIST_RESPONSE)
-              .option("recursiveFileLookup", "true")
-              .option("maxFilesPerTrigger", files_per_batch))
+              .option("recursiveFileLookup", "true"))
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if archive:
         reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", archive)
     responses = reader.parquet(landing)
@@ -80,25 +84,20 @@ def staged_counts(lines: DataFrame) -> DataFrame:
 
 
 def stream_auto_ingest(spark: SparkSession, stage: str, warehouse: str, checkpoint: str,
-                       files_per_batch: int = 2) -> DataFrame:
+                       files_per_batch: int | None = None) -> DataFrame:
     """Drain newly staged CSV files into the warehouse; return the per-file ledger."""
-    files = (spark.readStream.format("text").option("wholetext", "true")
-             .option("maxFilesPerTrigger", files_per_batch)
-             .load(f"{stage}/transformed_data/*/"))
-    raw = files.select("value", "_metadata")
+    reader = spark.readStream.format("text").option("wholetext", "true")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    raw = reader.load(f"{stage}/transformed_data/*/").select("value", "_metadata")
+    # Streams with checkpoints of their own number their batches alike.
+    stream = hashlib.sha256(checkpoint.encode()).hexdigest()[:16]
 
     def load_batch(batch: DataFrame, epoch: int) -> None:
-        load_staged_lines(lines_of_files(batch), warehouse, batch=epoch)
+        load_staged_lines(lines_of_files(batch), warehouse, load_id=f"stream-{stream}-{epoch}")
 
     query = (raw.writeStream.foreachBatch(load_batch)
              .option("checkpointLocation", checkpoint).queryName("auto_ingest")
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    fs, p = _fs(spark, table_path(warehouse, LOADED_FILES))
-    if not fs.exists(p):
-        return spark.createDataFrame([], "file_name string, entity string, status string, "
-                                         "rows_loaded bigint, stray_headers bigint, "
-                                         "failed_lines bigint")
-    return (spark.read.parquet(table_path(warehouse, LOADED_FILES))
-            .select("file_name", "entity", "status", "rows_loaded", "stray_headers",
-                    "failed_lines"))
+    return loaded_files(spark, warehouse)

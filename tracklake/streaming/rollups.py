@@ -20,12 +20,12 @@ from tracklake.operators.views import minute_bucket
 
 
 def read_appends(spark: SparkSession, landing: str, schema: T.StructType,
-                 files_per_batch: int = 1) -> DataFrame:
+                 files_per_batch: int | None = None) -> DataFrame:
     """Stream the Parquet files landing under ``landing`` (oldest first)."""
-    return (spark.readStream.schema(schema)
-            .option("recursiveFileLookup", "true")
-            .option("maxFilesPerTrigger", files_per_batch)
-            .parquet(landing))
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(landing)
 
 
 def weekday_totals(song: DataFrame) -> DataFrame:
