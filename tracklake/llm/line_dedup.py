@@ -6,6 +6,10 @@ length in reach with the substrings that can line up with a segment.  Lines that
 meet are compared by a bit-parallel automaton over the band of diagonals that few
 edits can reach.  Equal lines are merged before, and only hashes are shuffled
 until candidates are known.  All steps are built-in column functions.
+
+Many lines can share a segment, as those of a form with a changing number do.  With
+one edit allowed, lines that share one are therefore not paired yet: they meet again
+by all but one of ``PIECES`` small pieces, so only near-equal lines become pairs.
 """
 
 from __future__ import annotations
@@ -18,6 +22,8 @@ from tracklake.llm.common import connected_components, documents, let, stored
 MAX_EDITS = 1
 #: Shorter lines are only ever equal or different: one edit can change their meaning.
 MIN_NEAR_CHARS = 20
+#: Parts of a line of which one may differ when one edit is allowed.
+PIECES = 32
 SPACES = " \t\n\x0b\x0c\r"
 
 
@@ -64,6 +70,37 @@ def probe_keys(edits: int) -> Column:
     return F.array(*keys)
 
 
+def piece_keys(shorter: int) -> Column:
+    """Hashes of a line without one of its pieces, for each piece.
+
+    The pieces are those of a line that is ``shorter`` by 0 or 1 characters, so a
+    line and the same one with a character more agree where the piece with that
+    character is left out.
+    """
+    length = F.length("line") - shorter
+
+    def without(number: Column) -> Column:
+        start, end = F.floor(length * number / PIECES).cast("int"), F.floor(length * (number + 1) / PIECES).cast("int")
+        return F.xxhash64(length, number, F.substring(F.col("line"), F.lit(1), start),
+                          F.substring(F.col("line"), end + shorter + 1, F.length("line")))
+
+    return F.transform(F.sequence(F.lit(0), F.lit(PIECES - 1)), without)
+
+
+def sharing_lines(keyed: DataFrame) -> DataFrame:
+    """The ``line_id`` of lines that have a key of ``reach`` in common with another line."""
+    keys = keyed.select("line_id", F.explode("reach").alias("key"))
+    shared = keys.groupBy("key").agg(F.min("line_id").alias("low"), F.max("line_id").alias("high")).where("low != high")
+    return keys.join(shared, "key", "left_semi").select("line_id").distinct()
+
+
+def meeting_pairs(keyed: DataFrame) -> DataFrame:
+    """Pairs ``a, b`` of lines of which one has a key in ``own`` that the other has in ``reach``."""
+    index = keyed.select(F.explode("own").alias("key"), F.col("line_id").alias("a"))
+    probe = keyed.select(F.explode("reach").alias("key"), F.col("line_id").alias("b"))
+    return index.join(probe, "key").where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
 def _characters(text: Column) -> Column:
     return F.filter(F.split(text, ""), lambda c: c != "")
 
@@ -143,11 +180,11 @@ def line_links(docs: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN_NEA
     """Pairs ``a, b`` of different lines, by ``line_id``, within ``edits`` of each other."""
     lines = corpus_lines(docs).where(F.length("line") >= min_chars)
     keyed = stored(lines.select("line_id", index_keys(edits).alias("own"), probe_keys(edits).alias("reach")).dropDuplicates(["line_id"]), "line-keys")
-    index = keyed.select(F.explode("own").alias("key"), F.col("line_id").alias("a"))
-    probe = keyed.select(F.explode("reach").alias("key"), F.col("line_id").alias("b"))
-    met = stored(index.join(probe, "key").where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "line-pairs")
-    wanted = met.select(F.explode(F.array("a", "b")).alias("line_id")).distinct()
+    wanted = sharing_lines(keyed)
     texts = stored(lines.select("line_id", "line").join(wanted.hint("merge"), "line_id", "left_semi").dropDuplicates(["line_id"]), "line-texts")
+    if edits == 1:
+        keyed = texts.select("line_id", piece_keys(0).alias("own"), F.concat(piece_keys(0), piece_keys(1)).alias("reach"))
+    met = stored(meeting_pairs(keyed), "line-pairs")
     left, right = texts.toDF("a", "left_line"), texts.toDF("b", "right_line")
     return met.join(left, "a").join(right, "b").where(near(F.col("left_line"), F.col("right_line"), edits)).select("a", "b")
 
