@@ -18,9 +18,11 @@ from tracklake.ml import features as FT
 from tracklake.ml import forest as RF
 from tracklake.operators import approx as AP
 from tracklake.operators import drift as DR
+from tracklake.operators import fetches as FE
 from tracklake.operators import normalize as N
 from tracklake.operators import quality as Q
 from tracklake.operators import views as V
+from tracklake.plans import current as CU
 from tracklake.plans import dashboard as DB
 from tracklake.plans import pipeline as PL
 from tracklake.plans import popularity as POP
@@ -347,3 +349,21 @@ def popularity_drift(spark: SparkSession, folder: str) -> DataFrame:
 
 def stage_duplicate_files(spark: SparkSession, folder: str) -> DataFrame:
     return DR.stage_duplicate_files(TB.staged_line(spark, folder))
+
+
+def playlist_rotation(spark: SparkSession, folder: str) -> DataFrame:
+    return FE.playlist_rotation(TB.playlist_response(spark, folder))
+
+
+def raw_response_validation(spark: SparkSession, folder: str) -> DataFrame:
+    root = run_folder(spark, "raw_response_validation")
+    FE.checked_fetches(TB.playlist_response(spark, folder)).write.parquet(f"{root}/checked")
+    checked = spark.read.parquet(f"{root}/checked")
+    FE.fault_log(checked).write.parquet(f"{root}/faults")
+    return FE.fault_counts(checked)
+
+
+def warehouse_current_state(spark: SparkSession, folder: str) -> DataFrame:
+    root = run_folder(spark, "warehouse_current_state")
+    CU.refresh_current_tables(TB.warehouse(spark, folder), root)
+    return CU.read_current_table(spark, root, "song").drop("source_file", "loaded_at")
