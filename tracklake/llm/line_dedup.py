@@ -88,10 +88,14 @@ def piece_keys(shorter: int) -> Column:
 
 
 def sharing_lines(keyed: DataFrame) -> DataFrame:
-    """The ``line_id`` of lines that have a key of ``reach`` in common with another line."""
+    """The ``line_id`` of lines that have a key of ``reach`` in common with another line.
+
+    The shared keys are few and stored first, so that Spark knows their size when it
+    picks the join: as long as they are small, the other keys are not shuffled again.
+    """
     keys = keyed.select("line_id", F.explode("reach").alias("key"))
     shared = keys.groupBy("key").agg(F.min("line_id").alias("low"), F.max("line_id").alias("high")).where("low != high")
-    return keys.join(shared, "key", "left_semi").select("line_id").distinct()
+    return keys.join(stored(shared.select("key"), "line-shared"), "key", "left_semi").select("line_id").distinct()
 
 
 def meeting_pairs(keyed: DataFrame) -> DataFrame:
