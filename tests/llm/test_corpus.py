@@ -60,6 +60,18 @@ def test_token_files_round_trip(spark, docs, scratch, bits):
         start += len(ids)
 
 
+def test_words_that_end_in_symbols_encode_as_in_the_library():
+    from tokenizers import Tokenizer
+
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        model = file.read()
+    library = Tokenizer.from_str(model)
+    words = ["'hello',", "said”.", "wait…)", "»,", "😀!", "Dogs',", "It's.", "é),", "café,", "e\u0301.", "H\u0331,", "T\u0308", "?!", "A1...", "x\u3000y."]
+    ids, counts = token_files.WordEncoder(model).encode([w.encode() for w in words])
+    got = [part.tolist() for part in np.split(ids, np.cumsum(counts)[:-1])]
+    assert got == [library.encode(w, add_special_tokens=False).ids for w in words]
+
+
 def test_repeated_passages_equal_brute_force(docs):
     split = {k: (text or "").encode().split() for k, text, _ in texts()}
     n = passage_dedup.WINDOW

@@ -107,9 +107,10 @@ def read_documents(content: bytes, head: dict, body: int) -> tuple[list[int | No
 class WordEncoder(WordRuns):
     """Encodes texts with a ``tokenizers`` model that never joins words across white space.
 
-    Each distinct word goes through the library once.  Before that, A-Z are
-    lower-cased, as the model's own normaliser does, and punctuation is cut from
-    the end of a word, where its pre-tokeniser always cuts.
+    Each distinct word goes through the library once.  Before that, ASCII words are
+    lower-cased, as the model's own normaliser does, and punctuation is cut off the
+    end of a word where an ASCII letter or digit stands before it: there the
+    pre-tokeniser always cuts, while it keeps a run of symbols whole.
     """
 
     def __init__(self, model: str):
@@ -127,8 +128,10 @@ class WordEncoder(WordRuns):
     def learn(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         parts, counts = [], []
         for word in words:
-            core = word.lower().rstrip(PUNCTUATION)
-            pair = [p for p in (core, word[len(core):]) if p]
+            if word.isascii():
+                word = word.lower()
+            core = word.rstrip(PUNCTUATION)
+            pair = [core, word[len(core):]] if core != word and core[-1:].isalnum() else [word]
             parts += pair
             counts.append(len(pair))
         picks = self.parts.of(parts)
