@@ -113,6 +113,13 @@ def test_line_links_equal_all_pairs(spark, edits):
     assert got == {(a, b) for i, a in enumerate(lines) for b in lines[i + 1 :] if _edits(a, b) <= edits}
 
 
+def test_each_line_counts_the_lines_near_it(spark):
+    lines = ["a long line of the corpus", "a long line of the corpus!", "a long line of the corpus!!", "nothing like the other lines", "short"]
+    docs = spark.createDataFrame(list(enumerate([*lines, lines[0]])), "doc_id long, text string")
+    got = {r.doc_id: r.n_links for r in line_dedup.line_groups(docs, 1).collect()}
+    assert got == {k: sum(0 < _edits(a, b) <= 1 for b in lines) for k, a in enumerate([*lines, lines[0]])}
+
+
 def test_repeated_lines_stay_where_they_come_first(spark):
     rows = [(1, "a long line of the corpus\n\nonly here"), (2, "a long line of the corpus!\nnew"), (3, None), (4, "new")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")

@@ -46,7 +46,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     ``links`` has columns ``a`` and ``b`` (any orderable type; order, repeats and
     self-links do not matter).  Returns ``node, component`` for every node that
-    has a link to another node; no links give no rows.
+    can reach a smaller one; a component's smallest node has no row of its own.
 
     Alternates the large-star and small-star steps: each node's neighbours are
     linked to its smallest neighbour until only stars remain, which takes a

@@ -203,7 +203,7 @@ def line_groups(docs: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN_NE
     """
     links = stored(line_links(docs, edits, min_chars), "line-links")
     degree = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("n_links"))
-    near = connected_components(links).join(degree, "node")
+    near = degree.join(connected_components(links), "node", "left")
     places = corpus_lines(docs).select("doc_id", "line_no", "line_id")
     member = stored(places.join(near, places["line_id"] == near["node"], "left").select(
         "doc_id", "line_no", F.coalesce("component", "line_id").alias("group_id"), F.coalesce("n_links", F.lit(0)).alias("n_links")), "line-members")
