@@ -113,6 +113,29 @@ def test_line_links_equal_all_pairs(spark, edits):
     assert got == {(a, b) for i, a in enumerate(lines) for b in lines[i + 1 :] if _edits(a, b) <= edits}
 
 
+def test_longer_lines_may_differ_by_more_edits(spark):
+    rng = random.Random(3)
+    lines = set()
+    for length in (18, 20, 37, 39, 41, 78, 81, 127, 158, 161, 163, 300):
+        base = [rng.choice("abcdé ") for _ in range(length - 2)]
+        for edits in (0, 1, 1, 2, 2, 3, 3, 4, 4, 5):
+            line = list(base)
+            for _ in range(edits):
+                at = rng.randrange(len(line))
+                line[at : at + rng.randrange(2)] = rng.choice(["", "x", "é"])
+            lines.add(f"<{''.join(line)}>")
+    lines = sorted(lines)
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    name = {r.line_id: r.line for r in line_dedup.corpus_lines(docs).collect()}
+    got = {tuple(sorted((name[r.a], name[r.b]))) for r in line_dedup.line_links(docs).collect()}
+
+    def allowed(length: int) -> int:
+        return 0 if length < 20 else 1 if length < 40 else 2 if length < 80 else 3 if length < 160 else 4
+
+    assert got == {(a, b) for i, a in enumerate(lines) for b in lines[i + 1 :]
+                   if abs(len(a) - len(b)) < 5 and _edits(a, b) <= allowed(min(len(a), len(b)))}
+
+
 def test_each_line_counts_the_lines_near_it(spark):
     lines = ["a long line of the corpus", "a long line of the corpus!", "a long line of the corpus!!", "nothing like the other lines", "short"]
     docs = spark.createDataFrame(list(enumerate([*lines, lines[0]])), "doc_id long, text string")

@@ -1,15 +1,15 @@
 """Remove lines that repeat across the corpus, equal or within a few edits.
 
-A line cut into one more segment than edits are allowed keeps at least one segment
-whole.  So each line is indexed by its segments, and probes the index of every
-length in reach with the substrings that can line up with a segment.  Lines that
-meet are compared by a bit-parallel automaton over the band of diagonals that few
-edits can reach.  Equal lines are merged before, and only hashes are shuffled
+The longer a line, the more edits it may differ by (``EDITS_FROM``).  A line cut into
+one more segment than edits are allowed keeps at least one segment whole.  So each
+line is indexed by its segments, and looked up by the substrings that can line up with
+a segment of another.  Equal lines are merged before, and only hashes are shuffled
 until candidates are known.  All steps are built-in column functions.
 
-Many lines can share a segment, as those of a form with a changing number do.  With
-one edit allowed, lines that share one are therefore not paired yet: they meet again
-by all but one of ``PIECES`` small pieces, so only near-equal lines become pairs.
+Many short lines can share a segment, as those of a form with a changing number do.
+Where one edit is allowed, they meet by all but one of ``PIECES`` small pieces instead,
+so only near-equal lines become pairs.  Where more are, lines that share a segment are
+told apart by their letter counts while they are joined.
 """
 
 from __future__ import annotations
@@ -17,13 +17,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracklake.llm.common import connected_components, documents, let, stored
+from tracklake.llm.common import connected_components, documents, stored
 
-MAX_EDITS = 1
+#: Line lengths, each with the edits that a line from there on may differ by.
+EDITS_FROM = ((0, 1), (40, 2), (80, 3), (160, 4))
 #: Shorter lines are only ever equal or different: one edit can change their meaning.
 MIN_NEAR_CHARS = 20
 #: Parts of a line of which one may differ when one edit is allowed.
 PIECES = 32
+#: Groups of letters that are counted in each line: one edit changes two of the counts by one at most.
+COUNTED = ("e", "t", "a", "o", "i", "n", "s", "r", "hk", "lw", "dy", "uv", "cg", "mp", "bf", "0123456789")
 SPACES = " \t\n\x0b\x0c\r"
 
 
@@ -35,41 +38,61 @@ def corpus_lines(docs: DataFrame) -> DataFrame:
             .withColumn("line_id", F.xxhash64("line")))
 
 
-def _segment(length: Column, number: int, edits: int) -> tuple[Column, Column]:
-    """Start (from 1) and length of a segment of a line; the last ones take what is over."""
-    parts = edits + 1
-    base, longer = F.floor(length / parts), length % parts
-    before = F.greatest(F.lit(number) - (parts - longer), F.lit(0))
-    return (base * number + before + 1).cast("int"), (base + (F.lit(number) >= parts - longer).cast("int")).cast("int")
+def allowed_edits(length: Column, edits: int | None = None) -> Column:
+    """Edits that a line of this length may differ by: ``edits`` if given, else as in ``EDITS_FROM``."""
+    if edits is not None:
+        return F.lit(edits)
+    allowed = F.lit(EDITS_FROM[0][1])
+    for least, more in EDITS_FROM[1:]:
+        allowed = F.when(length >= least, more).otherwise(allowed)
+    return allowed
 
 
-def index_keys(edits: int) -> Column:
-    """Hashes of a line's own segments with its length."""
-    length = F.length("line")
-    keys = []
-    for number in range(edits + 1):
-        start, size = _segment(length, number, edits)
-        keys.append(F.xxhash64(length, F.lit(number), F.substring(F.col("line"), start, size)))
-    return F.array(*keys)
+def _most(edits: int | None) -> int:
+    return EDITS_FROM[-1][1] if edits is None else edits
+
+
+def length_class(length: Column) -> Column:
+    """A length rounded down to three binary digits; lines of one class have equal segments."""
+    low = F.greatest(F.length(F.bin(length)) - 3, F.lit(0))
+    return F.call_function("shiftleft", F.call_function("shiftright", length, low), low)
 
 
-def probe_keys(edits: int) -> Column:
-    """Hashes of the substrings that can match a segment of an equally long or shorter line.
+def segment_keys(edits: int, moved: bool) -> Column:
+    """Hashes of a line's ``edits + 1`` segments of the length that suits its ``class``.
 
-    With ``number`` segments before it, a segment has moved by at most as many
-    edits on its left, and by what the difference in length leaves on its right.
+    Half of them are counted from the start, half from the end.  Of two lines within
+    ``edits``, one segment of the shorter stands whole in the other, with exactly as many
+    edits between it and its end of the line as there are segments: it has ``moved`` by
+    that many characters at most.
     """
+    size = F.floor(F.col("class") / (edits + 1)).cast("int")
     keys = []
-    for shorter in range(edits + 1):
-        length = F.length("line") - shorter
-        for number in range(edits + 1):
-            start, size = _segment(length, number, edits)
-            rest = edits - number
-            for move in range(max(-number, shorter - rest), min(number, shorter + rest) + 1):
-                keys.append(F.xxhash64(length, F.lit(number), F.substring(F.col("line"), start + move, size)))
+    for number in range(edits + 1):
+        back = number > edits // 2
+        before = edits - number if back else number
+        for move in range(-before, before + 1) if moved else (0,):
+            start = F.length("line") - size * (before + 1) - move if back else size * before + move
+            keys.append(F.xxhash64("class", F.lit(number), F.substring(F.col("line"), start + 1, size)))
     return F.array(*keys)
 
 
+def _by_edits(length: Column, edits: int | None, make) -> Column:
+    """``make(n)`` for the number n of edits that ``length`` allows."""
+    if edits is not None:
+        return make(edits)
+    allowed, made = allowed_edits(length), make(EDITS_FROM[-1][1])
+    for _, fewer in reversed(EDITS_FROM[:-1]):
+        made = F.when(allowed == fewer, make(fewer)).otherwise(made)
+    return made
+
+
+def in_classes(lines: DataFrame, edits: int | None) -> DataFrame:
+    """``lines`` once for each ``class`` that an equally long or shorter line in reach can have."""
+    near = [length_class(F.greatest(F.length("line") - shorter, F.lit(1))) for shorter in range(_most(edits) + 1)]
+    return lines.withColumn("class", F.explode(F.array_distinct(F.array(*near))))
+
+
 def piece_keys(shorter: int) -> Column:
     """Hashes of a line without one of its pieces, for each piece.
 
@@ -98,102 +121,45 @@ def sharing_lines(keyed: DataFrame) -> DataFrame:
     return keys.join(stored(shared.select("key"), "line-shared"), "key", "left_semi").select("line_id").distinct()
 
 
-def meeting_pairs(keyed: DataFrame) -> DataFrame:
-    """Pairs ``a, b`` of lines of which one has a key in ``own`` that the other has in ``reach``."""
-    index = keyed.select(F.explode("own").alias("key"), F.col("line_id").alias("a"))
-    probe = keyed.select(F.explode("reach").alias("key"), F.col("line_id").alias("b"))
-    return index.join(probe, "key").where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-
+def meeting_pairs(texts: DataFrame, edits: int | None) -> DataFrame:
+    """Pairs ``a, b`` of lines that can be within the allowed edits of each other."""
 
-def _characters(text: Column) -> Column:
-    return F.filter(F.split(text, ""), lambda c: c != "")
+    def own(n: int) -> Column:
+        return piece_keys(0) if n == 1 else segment_keys(n, False)
 
+    def reach(n: int) -> Column:
+        return F.concat(piece_keys(0), piece_keys(1)) if n == 1 else segment_keys(n, True)
 
-def common_prefix(a: Column, b: Column) -> Column:
-    """Length of the common start of two texts, up to a million characters, by halving steps."""
-    most = F.least(F.length(a), F.length(b))
-
-    def further(found: Column, step: Column) -> Column:
-        end = found + step
-        return F.when((end <= most) & (F.substring(a, F.lit(1), end) == F.substring(b, F.lit(1), end)), end).otherwise(found)
-
-    return F.aggregate(F.array(*[F.lit(1 << k) for k in range(19, -1, -1)]), F.lit(0), further)
-
-
-def near(a: Column, b: Column, edits: int) -> Column:
-    """:func:`within_edits` on what is left of two texts without their common start and end."""
-
-    def from_ends(pair: Column) -> Column:
-        same = common_prefix(F.reverse(pair["a"]), F.reverse(pair["b"]))
-        return let(same, lambda n: within_edits(F.substring(pair["a"], F.lit(1), F.length(pair["a"]) - n),
-                                                F.substring(pair["b"], F.lit(1), F.length(pair["b"]) - n), edits))
-
-    rest = let(common_prefix(a, b), lambda n: F.struct(F.substring(a, n + 1, F.length(a)).alias("a"), F.substring(b, n + 1, F.length(b)).alias("b")))
-    return F.when(mostly_shared(a, b, edits), let(rest, from_ends)).otherwise(False)
-
-
-def within_edits(a: Column, b: Column, edits: int) -> Column:
-    """Whether two texts differ by at most ``edits`` insertions, deletions and replacements.
-
-    Bit ``d + edits`` of state ``e`` says that the first i characters of ``a`` turn
-    into the first i + d of ``b`` by e edits at most.  One character of ``a`` moves
-    all diagonals of the band at once.
-    """
-    band = (1 << (2 * edits + 1)) - 1
-    start = F.struct(*[F.lit(sum(1 << (d + edits) for d in range(e + 1))).cast("long").alias(f"r{e}") for e in range(edits + 1)])
-
-    def step(other: Column):
-        def move(state: Column, char: Column) -> Column:
-            equal = F.lit(0).cast("long")
-            for d in range(-edits, edits + 1):
-                hit = F.get(other, char["i"] + d).eqNullSafe(char["c"])
-                equal = equal.bitwiseOR(F.when(hit, F.lit(1 << (d + edits)).cast("long")).otherwise(F.lit(0).cast("long")))
-            new: list[Column] = []
-            for e in range(edits + 1):
-                now = state[f"r{e}"].bitwiseAND(equal)
-                if e:
-                    old = state[f"r{e - 1}"]
-                    now = now.bitwiseOR(old).bitwiseOR(F.shiftright(old, 1)).bitwiseOR(F.shiftleft(new[-1], 1)).bitwiseAND(F.lit(band).cast("long"))
-                new.append(now)
-            return F.struct(*[column.alias(f"r{e}") for e, column in enumerate(new)])
-        return move
-
-    chars = F.transform(_characters(a), lambda c, i: F.struct(c.alias("c"), i.alias("i")))
-    final = F.element_at(F.transform(F.array(_characters(b)), lambda other: F.aggregate(chars, start, step(other), lambda s: s[f"r{edits}"])), 1)
-    gap = F.length(b) - F.length(a)
-    return (F.abs(gap) <= edits) & (F.call_function("shiftright", final, gap + edits).bitwiseAND(F.lit(1).cast("long")) == 1)
-
-
-def mostly_shared(a: Column, b: Column, edits: int) -> Column:
-    """Whether all but ``edits`` pieces of ``a`` stand in ``b``, moved by as much at most.
-
-    True of all texts within ``edits`` of each other; a few look-ups rule out most
-    other texts that have a segment in common.
-    """
-    pieces = 4 * (edits + 1)
-    found = F.lit(0)
-    for number in range(pieces):
-        start, size = F.floor(F.length(a) * number / pieces).cast("int"), F.floor(F.length(a) * (number + 1) / pieces).cast("int")
-        piece = F.substring(a, start + 1, size - start)
-        first = F.greatest(start + 1 - edits, F.lit(1))
-        found = found + F.contains(F.substring(b, first, size - start + 2 * edits), piece).cast("int")
-    return found >= pieces - edits
-
-
-def line_links(docs: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN_NEAR_CHARS) -> DataFrame:
-    """Pairs ``a, b`` of different lines, by ``line_id``, within ``edits`` of each other."""
-    lines = corpus_lines(docs).where(F.length("line") >= min_chars)
-    keyed = stored(lines.select("line_id", index_keys(edits).alias("own"), probe_keys(edits).alias("reach")).dropDuplicates(["line_id"]), "line-keys")
+    length = F.length("line")
+    counted = texts.select("line_id", "line", allowed_edits(length, edits).alias("edits"), *[
+        (length - F.length(F.translate("line", letters, ""))).alias(f"n{k}") for k, letters in enumerate(COUNTED)])
+    known = ["edits", *[f"n{k}" for k in range(len(COUNTED))]]
+    index = counted.withColumn("class", length_class(length)).select(
+        F.explode(_by_edits(length, edits, own)).alias("key"), F.col("line_id").alias("a"), *[F.col(c).alias(f"a_{c}") for c in known])
+    probe = in_classes(counted, edits).select(
+        F.explode(_by_edits(F.col("class"), edits, reach)).alias("b_key"), F.col("line_id").alias("b"), *[F.col(c).alias(f"b_{c}") for c in known])
+    apart = sum((F.abs(F.col(f"a_{c}") - F.col(f"b_{c}")) for c in known[1:]), F.lit(0))
+    close = (F.col("key") == F.col("b_key")) & (F.col("a") != F.col("b")) & (apart <= 2 * F.least("a_edits", "b_edits"))
+    return index.join(probe, close).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
+def line_links(docs: DataFrame, edits: int | None = None, min_chars: int = MIN_NEAR_CHARS) -> DataFrame:
+    """Pairs ``a, b`` of different lines, by ``line_id``, within the edits that the shorter one allows."""
+    lines = corpus_lines(docs).where(F.length("line") >= min_chars).select("line_id", "line")
+    reach = _by_edits(F.col("class"), edits, lambda n: segment_keys(n, True))
+    keyed = stored(in_classes(lines, edits).withColumn("reach", reach).select("line_id", "class", "reach").dropDuplicates(["line_id", "class"]), "line-keys")
     wanted = sharing_lines(keyed)
-    texts = stored(lines.select("line_id", "line").join(wanted.hint("merge"), "line_id", "left_semi").dropDuplicates(["line_id"]), "line-texts")
-    if edits == 1:
-        keyed = texts.select("line_id", piece_keys(0).alias("own"), F.concat(piece_keys(0), piece_keys(1)).alias("reach"))
-    met = stored(meeting_pairs(keyed), "line-pairs")
+    texts = stored(lines.join(wanted.hint("merge"), "line_id", "left_semi").dropDuplicates(["line_id"]), "line-texts")
+    met = stored(meeting_pairs(texts, edits), "line-pairs")
+    # Pairs are small and slow to compare: by size alone they would all go to a few tasks.
+    met = met.repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "a", "b")
     left, right = texts.toDF("a", "left_line"), texts.toDF("b", "right_line")
-    return met.join(left, "a").join(right, "b").where(near(F.col("left_line"), F.col("right_line"), edits)).select("a", "b")
+    one, other = F.col("left_line"), F.col("right_line")
+    close = _by_edits(F.least(F.length(one), F.length(other)), edits, lambda n: F.levenshtein(one, other, n) >= 0)
+    return met.join(left, "a").join(right, "b").where(close).select("a", "b")
 
 
-def line_groups(docs: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN_NEAR_CHARS) -> DataFrame:
+def line_groups(docs: DataFrame, edits: int | None = None, min_chars: int = MIN_NEAR_CHARS) -> DataFrame:
     """One row for each line with a word: ``doc_id, line_no, group_id, n_links, kept``.
 
     ``n_links`` counts the different lines within ``edits`` of this one; linked lines
@@ -212,7 +178,7 @@ def line_groups(docs: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN_NE
         "doc_id", "line_no", "group_id", "n_links", F.struct("doc_id", "line_no").eqNullSafe(F.col("first")).alias("kept"))
 
 
-def without_repeated_lines(docs: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN_NEAR_CHARS) -> DataFrame:
+def without_repeated_lines(docs: DataFrame, edits: int | None = None, min_chars: int = MIN_NEAR_CHARS) -> DataFrame:
     """``docs`` with each repeated line left only where it comes first.
 
     Lines of white space stay.  A document whose lines all came before keeps its
