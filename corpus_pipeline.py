@@ -32,10 +32,18 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave the document with the smallest id of each group of near copies."""
-    groups = simhash.near_duplicate_groups(docs, simhash.SHINGLE_WORDS, simhash.MAX_DISTANCE)
-    firsts = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(firsts, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """Leave one document of each group of near copies, the first by id and text.
+
+    Ids can be missing or shared by different texts, so documents are numbered by
+    id and text together.
+    """
+    key = F.xxhash64("doc_id", F.col("doc_id").isNull(), "text", F.col("text").isNull())
+    keyed = docs.withColumn("_key", key)
+    groups = simhash.near_duplicate_groups(keyed.select(F.col("_key").alias("doc_id"), "text"), simhash.SHINGLE_WORDS, simhash.MAX_DISTANCE)
+    member = groups.select(F.col("doc_id").alias("_key"), "component_id").distinct()
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_key")
+    firsts = keyed.select("_key", "doc_id").join(member, "_key").groupBy("component_id").agg(F.min(order).getField("_key").alias("_key"))
+    return keyed.join(firsts.select("_key"), "_key", "left_semi").dropDuplicates(["_key"]).select(docs.columns)
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tracklake.llm import (byte_bpe, embedding_dedup, line_dedup, mixing, passage_dedup, quality_classifier,
                            quality_votes, simhash, token_files, warc)
 
@@ -150,6 +151,15 @@ def test_repeated_lines_stay_where_they_come_first(spark):
     assert kept == {1: rows[0][1], 2: "new", 3: None, 4: ""}
 
 
+def test_near_copies_leave_documents_without_an_id_of_their_own(spark):
+    rng = random.Random(4)
+    one, two, three, four = (" ".join(f"w{rng.randrange(10**6)}" for _ in range(80)) for _ in range(4))
+    rows = [(None, one), (None, two), (7, three), (7, four), (9, three), (3, four), (None, one)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_near_copies(spark, docs, "").collect()
+    assert sorted(map(str, kept)) == sorted(map(str, spark.createDataFrame([(None, one), (None, two), (7, three), (3, four)], docs.schema).collect()))
+
+
 def test_mix_meets_targets_and_repeats_itself(spark):
     rows = [(k, "word " * (k % 9), [None, "b", "a"][k % 3]) for k in range(3000)]
     docs = spark.createDataFrame(rows, DOCS)
