@@ -204,6 +204,18 @@ def test_embeddings_equal_brute_force(spark):
     assert all(got[k].kept and got[k].n_links == 0 for k in (900, 901, 902))
 
 
+def test_embeddings_that_the_search_misses_are_compared_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "_links", lambda *_: spark.createDataFrame([], "a long, b long"))
+    monkeypatch.setattr(embedding_dedup, "BLOCK_ROWS", 30)
+    rng = np.random.default_rng(2)
+    base = rng.normal(size=(60, 16))
+    points = np.concatenate([base, base[:40] + rng.normal(scale=0.08, size=(40, 16))]).astype(np.float32)
+    rows = spark.createDataFrame([(k, p.tolist()) for k, p in enumerate(points)], "vec_id long, embedding array<float>")
+    got = {r.vec_id: r.n_links for r in embedding_dedup.near_duplicates(rows).collect()}
+    unit = points.astype(float) / np.linalg.norm(points.astype(float), axis=1, keepdims=True)
+    assert [got[k] for k in range(len(points))] == ((unit @ unit.T >= 0.95).sum(axis=1) - 1).tolist()
+
+
 def test_arc_versions_and_damage():
     def archive(number: int, names: str, middle: str) -> bytes:
         about = f"{number} 0 test\n{names}\n"

@@ -6,6 +6,7 @@ lists are united, and every vector is searched for from a shard's medoid: greedi
 to its surroundings, then outwards as long as the similarity stays near the limit.
 Every link is verified in double precision.  A sample of vectors is compared with
 all others; if the search missed too many, shards overlap more and it runs again.
+If that is not enough, all vectors are compared in blocks.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ from tracklake.llm.common import connected_components, stored
 MIN_COSINE = 0.95
 SHARD_ROWS = 1500
 MAX_SHARDS = 4096
+#: Vectors of a block when all are compared.
+BLOCK_ROWS = 2000
 #: Vectors that the cluster centres are fitted on, and those that recall is measured on.
 CENTRE_SAMPLE, AUDIT_SAMPLE = 20_000, 200
 MIN_RECALL = 0.95
@@ -141,6 +144,25 @@ def _links(units: DataFrame, centres: np.ndarray, overlap: int, limit: float) ->
     return stored(dealt.join(united, "node").groupBy("shard").applyInArrow(search, "a long, b long").distinct(), "vector-links")
 
 
+def exact_links(units: DataFrame, limit: float) -> DataFrame:
+    """All pairs ``a, b`` at least ``limit`` similar; each two blocks of vectors are compared by themselves."""
+    blocks = -(-units.count() // BLOCK_ROWS)
+
+    def compare(table: pa.Table) -> pa.Table:
+        nodes, vectors = table.column("node").to_numpy(), _matrix(table.column("unit"))
+        block, low, high = (table.column(c).to_numpy() for c in ("block", "low", "high"))
+        left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
+        row, column = np.nonzero(vectors[left] @ vectors[right].T >= limit)
+        a, b = nodes[left[row]], nodes[right[column]]
+        once = a < b if low[0] == high[0] else a != b
+        return pa.table({"a": np.minimum(a, b)[once], "b": np.maximum(a, b)[once]})
+
+    dealt = units.select("node", "unit", F.pmod(F.xxhash64("node"), F.lit(blocks)).cast("int").alias("block")).withColumn(
+        "other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    pairs = dealt.select("node", "unit", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+    return stored(pairs.groupBy("low", "high").applyInArrow(compare, "a long, b long"), "vector-links")
+
+
 def recall(units: DataFrame, links: DataFrame, limit: float) -> float:
     """Share of the links of a sample of vectors, compared with all vectors, that ``links`` has."""
     table = units.orderBy(F.xxhash64("node", F.lit("audit"))).limit(AUDIT_SAMPLE).select("node", "unit").toArrow()
@@ -172,8 +194,11 @@ def near_duplicates(embeddings: DataFrame, min_cosine: float = MIN_COSINE) -> Da
         return embeddings.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
     centres, overlap = cluster_centres(units), 3
     links = _links(units, centres, overlap, min_cosine)
-    while overlap < len(centres) and recall(units, links, min_cosine) < MIN_RECALL:
+    while recall(units, links, min_cosine) < MIN_RECALL:
         overlap *= 2
+        if overlap >= len(centres):
+            links = exact_links(units, min_cosine)
+            break
         links = _links(units, centres, overlap, min_cosine)
     both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
     counts = both.join(units.select(F.col("node").alias("b"), "copies"), "b").groupBy(F.col("a").alias("node")).agg(F.sum("copies").alias("others"))
