@@ -49,6 +49,8 @@ def table_of(rows: list[tuple]) -> pa.Table:
 class Block:
     """Texts as ``flat`` numbers of the block's own words, ``counts`` of them for each of ``docs``.
 
+    Each of ``docs`` is its ``doc_id`` and whether its words count as occurrences.
+
     ``ids`` and ``totals`` give each of these words its number in the corpus (0 if it
     is rarer than asked for) and its occurrences there.
     """
@@ -76,7 +78,7 @@ class _Builder:
         for key, text in zip(keys, texts):
             words = cut(text)
             self.flats.append((key["lang"], key["counted"], self.words.setdefault(key["lang"], Numbering()).of(words).astype(np.uint32)))
-            self.docs.append(key["doc_id"])
+            self.docs.append((key["doc_id"], key["counted"]))
             self.counts.append(len(words))
             self.size += len(text) + 100
 
