@@ -10,7 +10,10 @@ model with a shorter context has them.
 
 from __future__ import annotations
 
+import json
+import zlib
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +26,8 @@ from tracklake.llm.word_blocks import ROWS, Block, number_words, pack, table_of,
 
 #: Imagined occurrences after a context of one word, of two, and so on; there is a level for each.
 PRIOR = (1000.0, 100.0)
-#: Rarer contexts say nothing about the next word and have no entry.
-MIN_CONTEXT = 4
+#: Rarer words and contexts have no entries: the model with a shorter context speaks for them.
+MIN_COUNT = 4
 FOLDS, HELD_OUT = 7, 2
 END = b" "
 
@@ -39,113 +42,143 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % FOLDS == HELD_OUT, F.lit(True))
 
 
+@dataclass
+class Totals:
+    """Training tokens, different ones among them, bits of a word's number, and shards."""
+
+    tokens: int
+    distinct: int
+    word_bits: int
+    shards: int
+
+
 class Scoring:
     """A block's texts token by token: the probability so far, and the context for the next level."""
 
-    def __init__(self, block: Block, total: int, distinct: int):
-        self.block, flat = block, block.flat
-        self.base = (block.totals[flat] + 1) / (total + distinct + 1)
+    def __init__(self, block: Block, about: Totals):
+        self.block, self.about, flat = block, about, block.flat
+        self.base = (block.totals[flat] + 1) / (about.tokens + about.distinct + 1)
         self.p, self.word, self.level = self.base, block.ids[flat], 0
-        starts = np.cumsum(block.counts) - block.counts
-        self.since = np.arange(len(flat)) - np.repeat(starts, block.counts)  # tokens before this one
+        self.text = np.repeat(np.arange(len(block.counts)), block.counts)
+        self.since = np.arange(len(flat)) - (np.cumsum(block.counts) - block.counts)[self.text]  # tokens before this one
         self.context = self._before(self.word)
         self.seen = self._before(block.totals[flat])
-        self.trained = np.repeat([d[1] for d in block.docs], block.counts).astype(np.int64)
 
     def _before(self, values: np.ndarray) -> np.ndarray:
         """What the token before has; 0 where fewer tokens come before than the next level needs."""
         return np.where(self.since > self.level, np.concatenate(([0], values[:-1])), 0)
 
-    def questions(self, shards: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Tokens with a frequent context and a known word; first token of each distinct pair in order of shard, and the pair of each token."""
-        at = np.flatnonzero((self.seen >= MIN_CONTEXT) & (self.context > 0) & (self.word > 0))
-        context, word = self.context[at], self.word[at]
-        mixed = (context.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + word.astype(np.uint64)) * np.uint64(0xD6E8FEB86659FD93)
-        shard = (mixed >> np.uint64(40)).astype(np.int64) % shards
-        order = np.lexsort((word, context, shard))
-        new = np.ones(len(at), bool)
-        new[1:] = (np.diff(context[order]) != 0) | (np.diff(word[order]) != 0)
-        pair = np.empty(len(at), np.int64)
-        pair[order] = np.cumsum(new) - 1
+    def pairs(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The tokens with a known context and word, the pair that each is, and of each
+        distinct pair the first token and the shard, in order of shard, context and word.
+
+        A context's words lie in one shard, those of a very frequent one in all.
+        """
+        at = np.flatnonzero((self.context > 0) & (self.word > 0))
+        key = self.context[at].astype(np.uint64) << np.uint64(self.about.word_bits) | self.word[at].astype(np.uint64)
+        order = np.argsort(key)
+        new = np.concatenate(([True], np.diff(key[order]) != 0))[: len(at)]
         first = order[new]
-        return at, at[first], shard[first], pair, np.bincount(pair, self.trained[at], len(first)).astype(np.int64)
-
-    def answer(self, shards: int, codes: np.ndarray, nodes: np.ndarray, counts: np.ndarray) -> None:
-        """Take the next level's answers to :meth:`questions`."""
-        at, _, _, pair, _ = self.questions(shards)
-        prior = PRIOR[self.level]
-        code = codes[pair] if len(at) else np.zeros(0)
-        p = self.p.copy()
-        p[at] = np.where(code > 0, probability(code), prior * self.p[at] / (self.seen[at] + prior))
-        node, seen = np.zeros(len(p), np.int64), np.zeros(len(p), np.int64)
-        if len(at):
-            node[at], seen[at] = nodes[pair], counts[pair]
+        context = self.context[at[first]].astype(np.uint64)
+        often = self.seen[at[first]] > self.about.tokens // (4 * self.about.shards)
+        mixed = np.where(often, key[first], context) * np.uint64(0x9E3779B97F4A7C15)
+        shard = ((mixed >> np.uint64(40)) % np.uint64(self.about.shards)).astype(np.int64)
+        by_shard = np.argsort(shard, kind="stable")
+        rank = np.empty(len(first), np.int64)
+        rank[by_shard] = np.arange(len(first))
+        pair = np.empty(len(at), np.int64)
+        pair[order] = rank[np.cumsum(new) - 1]
+        return at, pair, at[first][by_shard], shard[by_shard]
+
+    def questions(self, name: str) -> list[tuple]:
+        """One row for each shard that has pairs of this block."""
+        at, pair, first, shard = self.pairs()
+        trained = np.array([d[1] for d in self.block.docs])[self.text[at]]
+        columns = self.word[first], np.bincount(pair, trained, len(first)).astype(np.int64), self.seen[first], quantised(self.p[first])
+        ends = np.searchsorted(shard, np.arange(self.about.shards + 1))
+        return [(name, k, join_frames([pack(np.diff(self.context[first[a:b]], prepend=0)), *[pack(c[a:b]) for c in columns]]))
+                for k, (a, b) in enumerate(zip(ends, ends[1:])) if b > a]
+
+    def answer(self, codes: np.ndarray, nodes: np.ndarray, counts: np.ndarray) -> None:
+        """Go on to the next level with what is known of each of :meth:`pairs`."""
+        at, pair, _, _ = self.pairs()
+        p, node, seen = self.p.copy(), np.zeros(len(self.p), np.int64), np.zeros(len(self.p), np.int64)
+        p[at], node[at], seen[at] = probability(codes[pair]), nodes[pair], counts[pair]
         self.p, self.level = p, self.level + 1
         self.context, self.seen = self._before(node), self._before(seen)
 
+    def rest(self, name: str) -> tuple:
+        """What the last level's answers are added to: sums of each text without the tokens asked for, and their pairs."""
+        at, pair, _, _ = self.pairs()
+        logs, n = np.log10(self.p), len(self.block.counts)
+        logs[at] = 0
+        known = np.bincount(self.text, self.block.totals[self.block.flat] > 0, n).astype(np.int64)
+        sums = [np.bincount(self.text, x, n).astype("<f8").tobytes() for x in (np.log10(self.base), logs)]
+        numbers = [pack(x) for x in (self.block.counts, known, np.bincount(self.text[at], minlength=n), pair)]
+        return name, -1 - zlib.crc32(name.encode()) % (1 << 20), join_frames([json.dumps(self.block.docs).encode(), *sums, *numbers])
+
+
+def _ask(blocks: DataFrame, answers: list[DataFrame], about: Totals) -> DataFrame:
+    """The questions of all blocks after the levels that are answered; with the last ones the rest of each block."""
+    known = len(answers)
+
+    def rows(name: str, state: Scoring) -> pa.Table:
+        return table_of([*state.questions(name), *([state.rest(name)] if known == len(PRIOR) - 1 else [])])
+
+    def start(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for name, data in zip(batch.column("block").to_pylist(), batch.column("data")):
+                yield from rows(name, Scoring(Block.read(data.as_py()), about)).to_batches()
+
+    def go_on(table: pa.Table) -> pa.Table:
+        level = table.column("level").to_numpy()
+        order = np.lexsort((table.column("shard").to_numpy(), level)).tolist()
+        state = Scoring(Block.read(table.column("data")[order[0]].as_py()), about)
+        for k in range(1, known + 1):
+            state.answer(*_columns([table.column("data")[i].as_py() for i in order if level[i] == k], 3))
+        return rows(table.column("block")[0].as_py(), state)
+
+    if not answers:
+        return blocks.mapInArrow(start, ROWS)
+    union = blocks.withColumn("level", F.lit(0))
+    for k, answer in enumerate(answers, 1):
+        union = union.unionByName(answer.withColumn("level", F.lit(k)))
+    return union.groupBy("block").applyInArrow(go_on, ROWS)
 
-def _level(blocks: DataFrame, answers: list[DataFrame], totals: tuple[int, int], shards: int) -> DataFrame:
-    """The next level's answers, per block and shard: codes, numbers and counts of the block's distinct pairs."""
 
-    def ask(name: str, state: Scoring) -> pa.Table:
-        _, first, shard, _, times = state.questions(shards)
-        ends = np.searchsorted(shard, np.arange(shards + 1))
-        columns = state.context[first], state.word[first], times, state.seen[first], quantised(state.p[first]).astype(np.int64)
-        return table_of([(name, k, join_frames([pack(np.diff(columns[0][a:b], prepend=0)), *[pack(c[a:b]) for c in columns[1:]]]))
-                         for k, (a, b) in enumerate(zip(ends, ends[1:])) if b > a])
+def _columns(rows: list[bytes], n: int) -> list[np.ndarray]:
+    """The packed columns of several rows, each end to end."""
+    frames = [split_frames(row) for row in rows]
+    return [np.concatenate([np.zeros(0, np.int64), *[unpack(f[k]) for f in frames]]) for k in range(n)]
 
-    prior = PRIOR[len(answers)]
+
+def _answer(asked: DataFrame, prior: float, about: Totals) -> DataFrame:
+    """Codes, numbers and counts for the pairs of each block, from a level of the trie built of all their training counts."""
 
     def meet(table: pa.Table) -> pa.Table:
-        """Build this shard of the trie from all blocks' training counts, and look up each block's pairs."""
-        shard, asked = table.column("shard")[0].as_py(), []
+        shard, blocks = table.column("shard")[0].as_py(), []
+        if shard < 0:
+            return table
         for data in table.column("data"):
-            columns = [unpack(frame) for frame in split_frames(data.as_py())]
-            asked.append([np.cumsum(columns[0]), *columns[1:]])
-        context, word, times, seen, lower = (np.concatenate([c[k][c[2] > 0] for c in asked]) for k in range(5))
-        order = np.lexsort((word, context))
+            context, *others = map(unpack, split_frames(data.as_py()))
+            blocks.append([np.cumsum(context), *others])
+        context, word, times, seen, lower = (np.concatenate([c[k][c[2] > 0] for c in blocks]) for k in range(5))
+        order = np.argsort(context.astype(np.uint64) << np.uint64(about.word_bits) | word.astype(np.uint64), kind="stable")
         context, word = context[order], word[order]
         first = np.flatnonzero((np.diff(context, prepend=-1) != 0) | (np.diff(word, prepend=-1) != 0))
         count = np.add.reduceat(times[order], first) if len(first) else first
         p = (count + prior * probability(lower[order][first])) / (seen[order][first] + prior)
-        trie = TrieLevel(context[first], word[first], quantised(p), count)
-        rows = []
-        for block, columns in zip(table.column("block").to_pylist(), asked):
-            place, code, known = trie.find(columns[0], columns[1])
-            node = np.where(known >= MIN_CONTEXT, 1 + shard + place * shards, 0)
+        trie, rows = TrieLevel(context[first], word[first], quantised(p), count), []
+        if (len(first) + 1) * about.shards >> (64 - about.word_bits):
+            raise ValueError("too many contexts for numbers of 64 bits")
+        for block, (context, word, _, seen, lower) in zip(table.column("block").to_pylist(), blocks):
+            place, code, known = trie.find(context, word)
+            code = np.where(code > 0, code, quantised(prior * probability(lower) / (seen + prior)))
+            node = np.where(known >= MIN_COUNT, 1 + shard + place * about.shards, 0)
             rows.append((block, shard, join_frames([pack(code), pack(node), pack(np.where(node > 0, known, 0))])))
         return table_of(rows)
 
-    asked = _with_answers(blocks, answers, totals, shards, ask, ROWS)
-    return stored(asked.groupBy("shard").applyInArrow(meet, ROWS), "ngram-answers")
-
-
-def _with_answers(blocks: DataFrame, answers: list[DataFrame], totals: tuple[int, int], shards: int, use, schema: str) -> DataFrame:
-    """``use(name, scoring)`` for each block after the levels that are known."""
-    if not answers:
-
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for name, data in zip(batch.column("block").to_pylist(), batch.column("data")):
-                    yield from use(name, Scoring(Block.read(data.as_py()), *totals)).to_batches()
-
-        return blocks.mapInArrow(run, schema)
-
-    known = len(answers)
-
-    def put_together(table: pa.Table) -> pa.Table:
-        level, shard = table.column("level").to_numpy(), table.column("shard").to_numpy()
-        order = np.lexsort((shard, level))
-        state = Scoring(Block.read(table.column("data")[int(order[0])].as_py()), *totals)
-        for k in range(1, known + 1):
-            frames = [split_frames(table.column("data")[int(i)].as_py()) for i in order if level[i] == k]
-            state.answer(shards, *[np.concatenate([unpack(f[c]) for f in frames]) if frames else np.zeros(0, np.int64) for c in range(3)])
-        return use(table.column("block")[0].as_py(), state)
-
-    rows = blocks.withColumn("level", F.lit(0))
-    for k, answer in enumerate(answers, 1):
-        rows = rows.unionByName(answer.withColumn("level", F.lit(k)))
-    return rows.groupBy("block").applyInArrow(put_together, schema)
+    return asked.groupBy("shard").applyInArrow(meet, ROWS)
 
 
 def score(docs: DataFrame, held: Column) -> DataFrame:
@@ -158,24 +191,27 @@ def score(docs: DataFrame, held: Column) -> DataFrame:
     without training rows all words are equally likely; an empty table gives no rows.
     """
     keyed = docs.select("doc_id", F.lit("").alias("lang"), (~held).alias("counted"), "text")
-    corpus = number_words(keyed, cut)
-    sums = corpus.sums.first()
-    totals = (sums["n"], sums["distinct"]) if sums else (0, 0)
+    corpus = number_words(keyed, cut, least=MIN_COUNT)
+    sums, last = corpus.sums.first(), corpus.words.agg(F.max("word_id")).first()[0]
+    about = Totals(*((sums["n"], sums["distinct"]) if sums else (0, 0)), (last or 1).bit_length(), corpus.shards)
     answers: list[DataFrame] = []
-    for _ in PRIOR:
-        answers.append(_level(corpus.blocks, answers, totals, corpus.shards))
-
-    def sum_up(_: str, state: Scoring) -> pa.Table:
-        block = state.block
-        starts = np.cumsum(block.counts) - block.counts
-        known = np.add.reduceat((block.totals[block.flat] > 0).astype(np.int64), starts)
-        sums = [np.add.reduceat(np.log10(p), starts) for p in (state.base, state.p)]
-        return pa.table([pa.array([d[0] for d in block.docs], pa.int64()), pa.array([not d[1] for d in block.docs]), pa.array(block.counts), pa.array(known),
-                         pa.array([totals[0]] * len(block.docs), pa.int64()), *map(pa.array, sums)],
+    for prior in PRIOR[:-1]:
+        answers.append(stored(_answer(_ask(corpus.blocks, answers, about), prior, about), "ngram-answers"))
+
+    def add(table: pa.Table) -> pa.Table:
+        order = np.argsort(table.column("shard").to_numpy()).tolist()
+        own, *found = [table.column("data")[i].as_py() for i in order]
+        docs, base, partial, *numbers = split_frames(own)
+        counts, known, asked, pair = map(unpack, numbers)
+        docs, n = json.loads(docs), len(counts)
+        codes, = _columns(found, 1)
+        last = np.bincount(np.repeat(np.arange(n), asked), np.log10(probability(codes[pair])), n)
+        columns = [d[0] for d in docs], [not d[1] for d in docs], counts, known, np.full(n, about.tokens), np.frombuffer(base), np.frombuffer(partial) + last
+        return pa.table([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.bool_(), *[pa.int64()] * 3, *[pa.float64()] * 2))],
                         ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
-    return _with_answers(corpus.blocks, answers, totals, corpus.shards, sum_up,
-                         "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
+    return _answer(_ask(corpus.blocks, answers, about), PRIOR[-1], about).groupBy("block").applyInArrow(
+        add, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 
 def scored_documents(spark: SparkSession, folder: str) -> DataFrame:

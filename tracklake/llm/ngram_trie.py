@@ -23,7 +23,7 @@ SAMPLE = 512
 #: Contexts that are decoded at a time.
 STEP = 1 << 15
 #: Steps of a quantised probability in one power of ten; 0 means that there is none.
-STEPS = 2000
+STEPS = 500
 
 
 def quantised(p: np.ndarray) -> np.ndarray:
