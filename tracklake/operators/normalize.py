@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracklake import schemas
@@ -108,11 +108,9 @@ def _tracked(items: DataFrame) -> DataFrame:
     return items.where(F.col("item.track.id").isNotNull())
 
 
-def extract_songs(items: DataFrame) -> DataFrame:
-    """One song row per item with a track id; artist_id is the first album artist."""
+def _song_columns() -> list[Column]:
     t = F.col("item.track")
-    return _tracked(items).select(
-        "snapshot_id", "playlist_pos", "item_pos",
+    return [
         t.getField("id").alias("song_id"),
         t.getField("name").alias("song_name"),
         t.getField("duration_ms").alias("duration_ms"),
@@ -121,20 +119,32 @@ def extract_songs(items: DataFrame) -> DataFrame:
         F.col("item.added_at").alias("song_added"),
         t.getField("album").getField("id").alias("album_id"),
         F.get(t.getField("album").getField("artists"), 0).getField("id").alias("artist_id"),
-    )
+    ]
 
 
-def extract_albums(items: DataFrame) -> DataFrame:
-    """One album row per item with a track id, release date as raw text."""
+def extract_songs(items: DataFrame) -> DataFrame:
+    """One song row per item with a track id; artist_id is the first album artist."""
+    return _tracked(items).select("snapshot_id", "playlist_pos", "item_pos", *_song_columns())
+
+
+def _album_columns() -> list[Column]:
     a = F.col("item.track.album")
-    return _tracked(items).select(
-        "snapshot_id", "playlist_pos", "item_pos",
+    return [
         a.getField("id").alias("album_id"),
         a.getField("name").alias("name"),
         a.getField("release_date").alias("release_date"),
         a.getField("total_tracks").alias("total_tracks"),
         a.getField("external_urls").getField("web").alias("url"),
-    )
+    ]
+
+
+def extract_albums(items: DataFrame) -> DataFrame:
+    """One album row per item with a track id, release date as raw text."""
+    return _tracked(items).select("snapshot_id", "playlist_pos", "item_pos", *_album_columns())
+
+
+def _artist_columns(a: Column) -> list[Column]:
+    return [a.getField("id").alias("artist_id"), a.getField("name").alias("artist_name"), a.getField("href").alias("external_url")]
 
 
 def extract_artists(items: DataFrame) -> DataFrame:
@@ -143,8 +153,7 @@ def extract_artists(items: DataFrame) -> DataFrame:
             .select("snapshot_id", "playlist_pos", "item_pos",
                     F.posexplode("item.track.artists").alias("artist_pos", "a"))
             .select("snapshot_id", "playlist_pos", "item_pos", "artist_pos",
-                    F.col("a.id").alias("artist_id"), F.col("a.name").alias("artist_name"),
-                    F.col("a.href").alias("external_url")))
+                    *_artist_columns(F.col("a"))))
 
 
 def dedupe_first(df: DataFrame, key: str, order: list[str]) -> DataFrame:
@@ -179,12 +188,39 @@ def normalize_added_at(songs: DataFrame) -> DataFrame:
     return raw.withColumn("added_at", parse_added_at(F.col("added_at_raw")))
 
 
+def entity_rows(items: DataFrame) -> DataFrame:
+    """The three batches in one pass: ``snapshot_id, entity, id, songs, album, artist``.
+
+    Each item gives a song, an album and its artists as rows tagged with their
+    ``entity``; the columns of that name hold the row, the others are null.  One
+    shuffle then finds the first row of every id, for all entities at once.
+    """
+    made = {"songs": F.struct(*_song_columns()), "album": F.struct(*_album_columns())}
+    credited = F.transform("item.track.artists", lambda a: F.struct(*_artist_columns(a)))
+    missing = {e: F.when(F.lit(False), row) for e, row in (*made.items(), ("artist", F.get(credited, 0)))}
+
+    def tagged(entity: str, row: Column, pos: Column) -> Column:
+        columns = missing | {entity: row}
+        return F.struct(F.lit(entity).alias("entity"), row.getField(f"{entity.removesuffix('s')}_id").alias("id"), pos.alias("artist_pos"),
+                        *[columns[e].alias(e) for e in columns])
+
+    artists = F.transform(credited, lambda row, k: tagged("artist", row, k))
+    every = F.concat(F.array(*[tagged(e, row, F.lit(0)) for e, row in made.items()]), F.coalesce(artists, F.array_repeat(tagged("artist", missing["artist"], F.lit(0)), 0)))
+    rows = _tracked(items).select("snapshot_id", "playlist_pos", "item_pos", F.inline(every)).where("id is not null")
+    first = Window.partitionBy("snapshot_id", "entity", "id").orderBy(*ARTIST_ORDER)
+    return rows.withColumn("_rn", F.row_number().over(first)).where("_rn = 1").select(
+        "snapshot_id", "entity", "id",
+        F.col("songs").withField("song_added", parse_added_at(F.col("songs.song_added"))).alias("songs"),
+        F.col("album").withField("release_date", parse_release_date(F.col("album.release_date"))).alias("album"), "artist")
+
+
 class Batches(NamedTuple):
-    """The three per-snapshot entity batches of a transform."""
+    """The three per-snapshot entity batches of a transform, one by one and as :func:`entity_rows`."""
 
     songs: DataFrame
     albums: DataFrame
     artists: DataFrame
+    rows: DataFrame
 
 
 def normalize_snapshots(responses: DataFrame) -> Batches:
@@ -204,4 +240,4 @@ def normalize_snapshots(responses: DataFrame) -> Batches:
                       "total_tracks", "url"))
     artists = (dedupe_first(extract_artists(items), "artist_id", ARTIST_ORDER)
                .select("snapshot_id", "artist_id", "artist_name", "external_url"))
-    return Batches(songs, albums, artists)
+    return Batches(songs, albums, artists, entity_rows(items))

@@ -30,6 +30,10 @@ DEFAULT_CONF = {
 }
 
 
+#: Folders made for local sessions that name none, by application id.
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def build_session(master: str = "local[*]", shuffle_partitions: int | None = None,
                   app_name: str = "tracklake", extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs assume.
@@ -51,20 +55,17 @@ def build_session(master: str = "local[*]", shuffle_partitions: int | None = Non
 def work_root(spark: SparkSession) -> str:
     """The shared folder for files the jobs write, from ``spark.checkpoint.dir``.
 
-    When a local session names none, a fresh folder is created and registered as
-    both the setting and the SparkContext checkpoint folder.  On a cluster that
-    would be one machine's own disk, so there the setting is required.
+    When a local session names none, a fresh folder is created and used as long as
+    its SparkContext lives.  On a cluster that would be one machine's own disk, so
+    there the setting is required.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        root = jdir.get() if jdir.isDefined() else None
+    application = spark.sparkContext.applicationId
+    root = spark.conf.get("spark.checkpoint.dir", None) or _LOCAL_ROOTS.get(application)
     if not root:
         master = spark.sparkContext.master
         if not master.startswith("local") or master.startswith("local-cluster"):
             raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
-        root = tempfile.mkdtemp(prefix="tracklake-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        root = _LOCAL_ROOTS[application] = tempfile.mkdtemp(prefix="tracklake-")
     jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
     if not jdir.isDefined():
         spark.sparkContext.setCheckpointDir(root.rstrip("/") + "/rdd-checkpoints")
