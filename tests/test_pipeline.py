@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
+import oracle
 from tracklake import schemas, tables
 from tracklake.operators import normalize as N
 from tracklake.plans import dashboard as DB
@@ -118,11 +120,13 @@ def test_dashboard_refresh_replaces(spark, data_root, scratch):
 def test_full_refresh_adds_staged_rows(spark, data_root, scratch):
     folder = f"{data_root}/sf0.001"
     out = {r.table_name: r for r in PL.full_refresh_run(
-        spark, tables.playlist_response(spark, folder), tables.warehouse(spark, folder),
+        spark, tables.playlist_response(spark, folder), tables.warehouse_paths(folder),
         scratch).collect()}
+    held = warehouse.read_warehouse(spark, f"{scratch}/warehouse")
     for t, df in tables.warehouse(spark, folder).items():
         assert out[t].rows_before == df.count()
-        assert out[t].rows_after == out[t].rows_before + out[t].rows_added
+        assert out[t].rows_after == out[t].rows_before + out[t].rows_added == held[t].count()
+        assert df.exceptAll(held[t]).count() == 0
     batches = N.normalize_snapshots(tables.playlist_response(spark, folder))
     assert out["song"].rows_added == batches.songs.count()
     assert out["artist"].rows_added == batches.artists.count()
@@ -199,18 +203,36 @@ def test_table_load_keeps_null_ids(spark, scratch):
 
 def test_refresh_run_again_adds_nothing(spark, data_root, scratch):
     folder = f"{data_root}/sf0.001"
-    args = spark, tables.playlist_response(spark, folder), tables.warehouse(spark, folder), scratch
+    args = spark, tables.playlist_response(spark, folder), tables.warehouse_paths(folder), scratch
     first = {r.table_name: r for r in PL.full_refresh_run(*args).collect()}
     for r in PL.full_refresh_run(*args).collect():
         assert (r.rows_before, r.rows_added, r.rows_after) == (first[r.table_name].rows_after, 0, first[r.table_name].rows_after)
 
 
-def test_published_views_show_appended_rows(spark, data_root, scratch):
+@pytest.mark.parametrize("sf", ["sf0.001", "odd"])
+def test_published_views_equal_the_queries(spark, data_root, sf):
+    folder, as_of = f"{data_root}/{sf}", "2026-02-20"
+    counts = dict(_sorted(DB.bi_view_publish(spark, DB.file_queries(tables.warehouse_paths(folder)), as_of)))
+    for view, build in DB.view_builders(as_of).items():
+        rows, want = (oracle.spark_rows(df) for df in (spark.table(view), build(tables.warehouse(spark, folder))))
+        assert rows == want and counts[view] == len(rows), view
+
+
+def test_published_views_show_later_loads(spark, data_root, scratch):
+    song = tables.song(spark, f"{data_root}/sf0.001")
     for name, df in tables.warehouse(spark, f"{data_root}/sf0.001").items():
-        df.write.parquet(f"{scratch}/{name}")
-        spark.read.parquet(f"{scratch}/{name}").createOrReplaceTempView(name)
-    DB.bi_view_publish(spark)
-    before = spark.table("listener_engagement_heatmap").agg(F.sum("total_popularity")).first()[0]
-    tables.song(spark, f"{data_root}/sf0.001").write.mode("append").parquet(f"{scratch}/song")
-    DB.refresh_views(spark)
-    assert spark.table("listener_engagement_heatmap").agg(F.sum("total_popularity")).first()[0] == 2 * before
+        df.write.parquet(f"{scratch}/{name}.parquet")
+
+    def total():
+        return spark.table("listener_engagement_heatmap").agg(F.sum("total_popularity")).first()[0]
+
+    DB.bi_view_publish(spark, DB.file_queries(tables.warehouse_paths(scratch)))
+    before = total()
+    song.write.mode("append").parquet(f"{scratch}/song.parquet")
+    assert total() == 2 * before
+    # The same with a warehouse: a load shows when it is finished.
+    lines = tables.staged_line(spark, f"{data_root}/sf0.001")
+    DB.bi_view_publish(spark, DB.warehouse_queries(spark, f"{scratch}/warehouse"))
+    assert total() is None
+    PL.staged_csv_load(lines, f"{scratch}/warehouse")
+    assert total() == warehouse.read_warehouse(spark, f"{scratch}/warehouse")["song"].agg(F.sum("popularity")).first()[0] > 0

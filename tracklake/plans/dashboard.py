@@ -1,20 +1,23 @@
 """Publishing the ten analytical views for BI clients.
 
-``bi_view_publish`` registers the views by name as session views: they are
-lazy plans over the tables.  Spark remembers which files a view reads, so a job that
-has appended rows calls ``refresh_views`` and the next select shows them.
+``bi_view_publish`` registers the views by name as session views.  They are kept as
+SQL text, so each select reads the tables as they are then.
 ``dashboard_refresh`` materialises them as Parquet tables, each replaced on
 every refresh and written in its view's order.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tracklake import schemas
 from tracklake.operators import views as V
+from tracklake.plans.view_sql import VIEW_SQL
+from tracklake.sources.warehouse import create_tables, dataset_query, quoted_path
 
 VIEW_NAMES = (
     "top_5_artists_view", "bottom_5_artists_view", "album_performance_comparison",
@@ -51,27 +54,29 @@ def _counts(spark: SparkSession, frames: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def bi_view_publish(spark: SparkSession, table_names: dict[str, str] | None = None,
-                    as_of=None) -> DataFrame:
-    """Register the ten views over the session tables ``song``, ``album``, ``artist``.
+def file_queries(paths: dict[str, str]) -> dict[str, str]:
+    """SQL that reads each table's Parquet files as they are when it is run."""
+    return {table: f"SELECT * FROM parquet.{quoted_path(path)}" for table, path in paths.items()}
 
-    ``table_names`` maps each table to the session table or view that holds
-    it.  Returns each view's current row count.
-    """
-    names = table_names or {"song": "song", "album": "album", "artist": "artist"}
-    tables = {t: spark.table(n) for t, n in names.items()}
-    frames = {}
-    for view, build in view_builders(as_of).items():
-        df = build(tables)
-        df.createOrReplaceTempView(view)
-        frames[view] = spark.table(view)
-    return _counts(spark, frames)
+
+def warehouse_queries(spark: SparkSession, warehouse: str) -> dict[str, str]:
+    """SQL that reads each table of a warehouse with all loads finished when it is run."""
+    create_tables(spark, warehouse)
+    return {table: dataset_query(spark, warehouse, table) for table in schemas.TABLE_SCHEMAS}
 
 
-def refresh_views(spark: SparkSession) -> None:
-    """List the files below the published views anew, after rows were appended."""
-    for view in VIEW_NAMES:
-        spark.catalog.refreshTable(view)
+def bi_view_publish(spark: SparkSession, tables: dict[str, str], as_of: str | None = None) -> DataFrame:
+    """Register the ten views, and the ``song``, ``album`` and ``artist`` views below them.
+
+    ``tables`` maps each table to a SQL statement that reads it.  Spark keeps views by
+    their text and plans them anew for each select, so later loads show at once.
+    ``as_of`` is an ISO date; by default new songs are counted from the current day.
+    Returns each view's current row count.
+    """
+    day = "current_date()" if as_of is None else f"DATE '{dt.date.fromisoformat(as_of)}'"
+    for name, query in (tables | VIEW_SQL).items():
+        spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {query.replace('{as_of}', day)}")
+    return _counts(spark, {view: spark.table(view) for view in VIEW_NAMES})
 
 
 def dashboard_refresh(tables: dict[str, DataFrame], out_dir: str, as_of=None) -> DataFrame:

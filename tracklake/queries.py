@@ -233,15 +233,12 @@ def raw_snapshot_transform(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def full_refresh_run(spark: SparkSession, folder: str) -> DataFrame:
-    existing = TB.warehouse(spark, folder)
-    return PL.full_refresh_run(spark, TB.playlist_response(spark, folder), existing,
+    return PL.full_refresh_run(spark, TB.playlist_response(spark, folder), TB.warehouse_paths(folder),
                                run_folder(spark, "full_refresh_run"))
 
 
 def bi_view_publish(spark: SparkSession, folder: str) -> DataFrame:
-    for name, df in TB.warehouse(spark, folder).items():
-        df.createOrReplaceTempView(name)
-    return DB.bi_view_publish(spark)
+    return DB.bi_view_publish(spark, DB.file_queries(TB.warehouse_paths(folder)))
 
 
 def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:

@@ -106,11 +106,57 @@ def move(spark: SparkSession, paths: list[str], dst_folder: str) -> None:
         list(pool.map(place, paths))
 
 
-def create_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty file; one call, so it is there or not."""
+def data_files(spark: SparkSession, folder: str) -> list[tuple[str, int, int]]:
+    """Path, size and modification time of all files below ``folder`` (metadata only).
+
+    Names that start with a dot or underscore are left out, as Spark's readers do.
+    """
+    fs, p = _fs(spark, folder)
+    if not fs.exists(p):
+        return []
+    root, found, each = fs.getFileStatus(p).getPath().toString(), [], fs.listFiles(p, True)
+    while each.hasNext():
+        status = each.next()
+        path = status.getPath().toString()
+        if not any(part.startswith((".", "_")) for part in path[len(root):].split("/")):
+            found.append((path, status.getLen(), status.getModificationTime()))
+    return found
+
+
+def move_tree(spark: SparkSession, paths: list[str], root: str, dst_root: str) -> None:
+    """Move files from below ``root`` to the same places below ``dst_root``."""
+    fs, _ = _fs(spark, root)
+    Path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    top = fs.makeQualified(Path(root)).toString() + "/"
+    by_folder: dict[str, list[str]] = {}
+    for path in paths:
+        by_folder.setdefault(path.removeprefix(top).rpartition("/")[0], []).append(path)
+    for folder, own in by_folder.items():
+        move(spark, own, f"{dst_root.rstrip('/')}/{folder}".rstrip("/"))
+
+
+def create_marker(spark: SparkSession, path: str, text: str = "") -> None:
+    """Create a small file that is there whole or not at all."""
     fs, p = _fs(spark, path)
     fs.mkdirs(p.getParent())
-    fs.create(p, True).close()
+    if not text:
+        fs.create(p, True).close()
+        return
+    part = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(p.getParent(), f".{p.getName()}-{uuid.uuid4().hex}")
+    out = fs.create(part, True)
+    out.write(bytearray(text.encode()))
+    out.close()
+    if not fs.rename(part, p):
+        raise OSError(f"could not create {path}")
+
+
+def read_marker(spark: SparkSession, path: str) -> str:
+    fs, p = _fs(spark, path)
+    stream = fs.open(p)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
 
 
 def file_path_text(col: Column) -> Column:

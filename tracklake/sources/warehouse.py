@@ -8,8 +8,9 @@ warehouse the dashboards were built on: keys are not unique and nothing is
 merged.
 
 Every load, from a batch job or a stream, writes its own ``load=<id>`` folder in
-each dataset and ends with an empty marker file ``_commits/<id>``.  Readers take
-only loads with a marker, so a load that died half way never shows.
+each dataset and ends with a marker file ``_commits/<id>``.  Readers take
+only loads with a marker, so a load that died half way never shows.  Tables from
+before the warehouse can be named when it is created; they are read in place.
 
 Staged lines are validated by position.  The first failing rule gives the
 reason: ``stray_header`` (the line repeats the header), ``field_count``,
@@ -19,15 +20,17 @@ reason: ``stray_header`` (the line repeats the header), ``field_count``,
 from __future__ import annotations
 
 import datetime as _dt
+import json
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tracklake import schemas
 from tracklake.functions.casting import int_ok, strict_int
 from tracklake.functions.dates import staged_date, staged_datetime_ok, strict_date_ok
-from tracklake.sources.files import create_marker, list_files
+from tracklake.sources.files import create_marker, exists, read_marker
 from tracklake.sources.staged_csv import csv_scan, entity_of, parse_lines, snapshot_of
 
 LOADED_FILES = "_loaded_files"
@@ -36,6 +39,9 @@ COMMITS = "_commits"
 REJECT_COLUMNS = "file_name string, line_no int, entity string, reason string"
 SUMMARY_COLUMNS = ("file_name string, entity string, status string, rows_loaded bigint, "
                    "stray_headers bigint, failed_lines bigint")
+DATASETS = schemas.TABLE_SCHEMAS | {REJECTS: REJECT_COLUMNS, LOADED_FILES: SUMMARY_COLUMNS}
+#: The load that creates the tables, and how ids of loads start that bring new versions of files.
+CREATED, VERSION = "created", "version-"
 POLICIES = ("skip_file", "continue", "abort")
 
 # Positions of integer and date fields per staged entity.
@@ -144,32 +150,62 @@ def table_path(warehouse: str, table: str) -> str:
     return f"{warehouse.rstrip('/')}/{table}"
 
 
-def committed_loads(spark: SparkSession, warehouse: str) -> list[str]:
-    """Ids of the finished loads, from their marker files (metadata only)."""
-    return sorted(path.rsplit("/", 1)[1] for path in list_files(spark, table_path(warehouse, COMMITS)))
+def quoted_path(path: str) -> str:
+    """A path as SQL reads files from it."""
+    return "`" + path.replace("`", "``") + "`"
 
 
-def read_loads(spark: SparkSession, warehouse: str, table: str, schema, loads: list[str]) -> DataFrame:
-    """The rows that the given loads wrote to one dataset of the warehouse."""
-    if not loads:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*[f"{table_path(warehouse, table)}/load={i}" for i in loads])
+def create_tables(spark: SparkSession, warehouse: str, existing: dict[str, str] | None = None) -> None:
+    """Create empty song, album and artist tables below ``warehouse``, unless they are there.
+
+    ``existing`` names Parquet data from before the warehouse, by table.  Its rows
+    belong to the tables from then on; they stay where they are and are not copied.
+    """
+    marker = f"{table_path(warehouse, COMMITS)}/{CREATED}"
+    if exists(spark, marker):
+        return
+    for dataset, columns in DATASETS.items():
+        spark.createDataFrame([], columns).coalesce(1).write.mode("overwrite").parquet(f"{table_path(warehouse, dataset)}/load={CREATED}")
+    create_marker(spark, marker, json.dumps(existing or {}))
+
+
+def dataset_query(spark: SparkSession, warehouse: str, dataset: str) -> str:
+    """SQL for the rows of one dataset, as of the loads finished when it is run.
+
+    Spark lists the files anew for each query that it reads from text, so a view of
+    this statement shows later loads without being refreshed.  Where a stream loaded
+    several versions of a file, the last one counts.
+    """
+    columns = DATASETS[dataset]
+    names = ", ".join(columns.fieldNames() if isinstance(columns, T.StructType) else [c.split()[0] for c in columns.split(", ")])
+    source = "source_file" if dataset in schemas.TABLE_SCHEMAS else "file_name"
+    at = {name: quoted_path(table_path(warehouse, name)) for name in (dataset, COMMITS, LOADED_FILES)}
+    rows = f"""
+    WITH finished AS (SELECT element_at(split(path, '/'), -1) AS load FROM binaryFile.{at[COMMITS]}),
+    versions AS (
+        SELECT file_name AS versioned, max(load) AS newest FROM parquet.{at[LOADED_FILES]}
+        WHERE startswith(load, '{VERSION}') AND load IN (SELECT load FROM finished) GROUP BY file_name)
+    SELECT {names} FROM parquet.{at[dataset]} LEFT JOIN versions ON {source} = versioned
+    WHERE load IN (SELECT load FROM finished) AND (newest IS NULL OR load = newest)"""
+    existing = json.loads(read_marker(spark, f"{table_path(warehouse, COMMITS)}/{CREATED}")).get(dataset)
+    return rows + (f" UNION ALL SELECT {names} FROM parquet.{quoted_path(existing)}" if existing else "")
 
 
 def read_warehouse(spark: SparkSession, warehouse: str) -> dict[str, DataFrame]:
     """The three tables, declared and lineage columns, as of the loads finished by now."""
-    loads = committed_loads(spark, warehouse)
-    return {t: read_loads(spark, warehouse, t, s, loads) for t, s in schemas.TABLE_SCHEMAS.items()}
+    create_tables(spark, warehouse)
+    return {table: spark.sql(dataset_query(spark, warehouse, table)) for table in schemas.TABLE_SCHEMAS}
 
 
 def loaded_files(spark: SparkSession, warehouse: str) -> DataFrame:
     """One summary row per staged file that was ever loaded or skipped."""
-    return read_loads(spark, warehouse, LOADED_FILES, SUMMARY_COLUMNS, committed_loads(spark, warehouse))
+    create_tables(spark, warehouse)
+    return spark.sql(dataset_query(spark, warehouse, LOADED_FILES))
 
 
 def load_staged_lines(lines: DataFrame, warehouse: str, on_error: str = "skip_file",
                       loaded_at: Column | None = None, load_id: str | None = None,
-                      need_ids: bool = True) -> DataFrame:
+                      need_ids: bool = True, version: bool = False) -> DataFrame:
     """Validate staged lines and append passing rows to the warehouse tables.
 
     Files already recorded in ``_loaded_files`` are left out, so each file
@@ -177,13 +213,16 @@ def load_staged_lines(lines: DataFrame, warehouse: str, on_error: str = "skip_fi
     twice.  Returns the ledger rows of the input's files.
 
     A stream gives each micro-batch its own ``load_id``.  A replayed batch then
-    rewrites its unfinished load, or does nothing if that load was finished.
+    rewrites its unfinished load, or does nothing if that load was finished.  With
+    ``version`` the files are newer versions: their rows take the place of those that
+    files of the same names brought before.  Ids of such loads must rise.
     """
     spark = lines.sparkSession
+    create_tables(spark, warehouse)
     if loaded_at is None:
         loaded_at = F.lit(_dt.datetime.now(_dt.timezone.utc)).cast("timestamp")
-    load_id = load_id or f"run-{uuid.uuid4().hex}"
-    if load_id not in committed_loads(spark, warehouse):
+    load_id = (VERSION if version else "") + (load_id or f"run-{uuid.uuid4().hex}")
+    if not exists(spark, f"{table_path(warehouse, COMMITS)}/{load_id}"):
         _write_load(lines, warehouse, on_error, loaded_at, load_id, need_ids)
     names = lines.select("file_name").distinct()
     return loaded_files(spark, warehouse).join(names, "file_name", "left_semi")
@@ -196,8 +235,9 @@ def _write_load(lines: DataFrame, warehouse: str, on_error: str, loaded_at: Colu
     def write(df: DataFrame, table: str) -> None:
         df.write.mode("overwrite").parquet(f"{table_path(warehouse, table)}/load={load_id}")
 
-    done = loaded_files(spark, warehouse).select("file_name")
-    fresh = lines.where(entity_of(F.col("file_name")) != "").join(done, "file_name", "left_anti")
+    fresh = lines.where(entity_of(F.col("file_name")) != "")
+    if not load_id.startswith(VERSION):
+        fresh = fresh.join(loaded_files(spark, warehouse).select("file_name"), "file_name", "left_anti")
     checked = reject_reason(parse_lines(fresh), need_ids).persist()
     summary = file_summary(checked, on_error).persist()
     data = checked.where(F.col("line_no") > 1)
@@ -205,14 +245,20 @@ def _write_load(lines: DataFrame, warehouse: str, on_error: str, loaded_at: Colu
     passing = data.where(F.col("reason").isNull()).join(loadable, "file_name", "left_semi")
     for entity, table in schemas.ENTITY_TABLE.items():
         write(typed_rows(passing, entity).withColumn("loaded_at", loaded_at)
-              .select(*[F.col(f.name).cast(f.dataType) for f in schemas.TABLE_SCHEMAS[table].fields]), table)
+              .select(*[F.col(f.name).cast(f.dataType) for f in schemas.TABLE_SCHEMAS[table].fields], "line_no"), table)
     write(data.where(F.col("reason").isNotNull()).select("file_name", "line_no", "entity", "reason"), REJECTS)
     write(summary.withColumn("loaded_at", loaded_at), LOADED_FILES)
-    create_marker(spark, f"{table_path(warehouse, COMMITS)}/{load_id}")
+    create_marker(spark, f"{table_path(warehouse, COMMITS)}/{load_id}", load_id)  # Spark's readers pass over empty files
     summary.unpersist()
     checked.unpersist()
 
 
+def loaded_lines(spark: SparkSession, warehouse: str, table: str, load_id: str) -> DataFrame:
+    """The rows that one load brought to a table, with the ``line_no`` that each came from."""
+    schema = T.StructType([*schemas.TABLE_SCHEMAS[table].fields, T.StructField("line_no", T.IntegerType())])
+    return spark.read.schema(schema).parquet(f"{table_path(warehouse, table)}/load={load_id}")
+
+
 def table_preview(table: DataFrame, n: int = 10) -> DataFrame:
     """The first ``n`` rows sorted ascending by every column in table order, nulls first."""
     return table.orderBy(*[F.col(c).asc_nulls_first() for c in table.columns]).limit(n)

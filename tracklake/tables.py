@@ -21,6 +21,11 @@ def warehouse(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     return {name: read_table(spark, folder, name) for name in schemas.TABLE_SCHEMAS}
 
 
+def warehouse_paths(folder: str) -> dict[str, str]:
+    """Where the three warehouse tables of ``folder`` lie, by name."""
+    return {name: f"{folder.rstrip('/')}/{name}.parquet" for name in schemas.TABLE_SCHEMAS}
+
+
 def song(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "song")
 
