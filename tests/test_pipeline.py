@@ -163,6 +163,17 @@ def test_late_playlists_are_staged_and_loaded_once(spark, scratch):
     assert arrive(_response(snapshot, 2, ["s4", "s1"]), archive=archive) == (1, ["s1", "s2", "s3", "s4"])
 
 
+def test_newest_document_of_a_snapshot_wins(spark, scratch):
+    snapshot = "2025-01-01T00:00:00.000001"
+    columns = "snapshot_id string, playlist_pos int, playlist_name string, response string"
+    first, later = _response(snapshot, 0, ["s1"]), [_response(snapshot, 0, ["s1", "s2"]), _response(snapshot, 1, [])]
+    for n, rows in enumerate(([first], later), 1):
+        landed = raw_json.raw_json_sink(N.snapshot_assemble(spark.createDataFrame(rows, columns)), scratch)
+        assert [(r.snapshot_id, r.playlist_count) for r in landed.collect()] == [(snapshot, n)]
+    found = raw_json.raw_json_scan(spark, scratch).select("playlist_name", "playlist_order", "item_count", "total")
+    assert _sorted(found) == [("list 0", 0, 2, 2), ("list 1", 1, 0, 0)]
+
+
 def test_batch_and_stream_loads_share_tables(spark, scratch):
     # Made-up staged files: a header-only one, a line break in a name, a long padded field.
     head = ",".join(schemas.STAGED_HEADERS["artist"])

@@ -10,6 +10,7 @@ from tracklake import tables
 from tracklake.ml import features as FT
 from tracklake.ml import forest as RF
 from tracklake.operators import approx as AP
+from tracklake.operators import normalize as N
 from tracklake.operators import quality as Q
 from tracklake.operators import views as V
 from tracklake.plans import popularity as POP
@@ -86,3 +87,37 @@ def test_forest_laws(spark, data_root):
     assert values == sorted(values, reverse=True) and sum(values) <= 1 + 1e-9
     scored = POP.score_pending(model, tables.playlist_response(spark, f"{data_root}/sf0.001"))
     assert scored.count() == scored.select("song_id").distinct().count()
+
+
+def _plain_levels(names):
+    return {name: k for k, name in enumerate(sorted(names, key=str.encode))}
+
+
+def test_names_are_numbered_in_order(spark):
+    names = [f"{chr(97 + k * 7 % 26)}{k % 300}" for k in range(900)] + ["", " ", "É", "e\u0301", "0"]
+    rows = spark.createDataFrame([(n,) for n in names], "name string").repartition(5)
+    assert {r.level: r.code for r in FT.name_levels(rows, "name").collect()} == _plain_levels(set(names))
+
+
+def test_changed_tables_get_a_new_model(spark, data_root, scratch):
+    for name, df in tables.warehouse(spark, f"{data_root}/sf0.001").items():
+        df.write.parquet(f"{scratch}/{name}.parquet")
+
+    def trained():
+        version = POP.tables_version(spark, tables.warehouse_paths(scratch))
+        return POP.train(*_t(spark, scratch), max_depth=2, registry=f"{scratch}/models", version=version)[0]
+
+    first, again = trained(), trained()
+    assert first.forest.uid == again.forest.uid
+    # One snapshot's means and error from the predictions of its songs.
+    responses = tables.playlist_response(spark, f"{data_root}/sf0.001")
+    watched = {r.snapshot_id: r for r in POP.monitor_pending(again, responses).collect()}
+    assert len(watched) == responses.select("snapshot_id").distinct().count()
+    one = next(r for r in watched.values() if r.song_count)
+    own = responses.where(F.col("snapshot_id") == one.snapshot_id)
+    said = {r.song_id: r.popularity for r in N.normalize_snapshots(own).songs.collect() if r.popularity is not None}
+    pairs = [(said[r.song_id], r.predicted_popularity) for r in POP.score_pending(again, own).collect() if r.song_id in said]
+    assert one.song_count == len(pairs) and one.mse == pytest.approx(sum((a - b) ** 2 for a, b in pairs) / len(pairs))
+    assert one.mean_prediction == pytest.approx(sum(b for _, b in pairs) / len(pairs))
+    tables.song(spark, f"{data_root}/sf0.001").where("popularity > 50").write.mode("append").parquet(f"{scratch}/song.parquet")
+    assert trained().forest.uid != first.forest.uid

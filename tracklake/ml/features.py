@@ -12,9 +12,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tracklake.session import work_root
+
 FRAME_COLUMNS = ["song_id", "song_name", "duration_ms", "popularity", "song_added",
                  "album_name", "release_date", "total_tracks", "artist_name"]
 NUMERIC_FEATURES = ["duration_ms", "total_tracks", "song_added_year", "release_year",
@@ -119,14 +121,19 @@ def ml_minmax_scale(derived: DataFrame, bounds: ScaleBounds | None = None) -> Da
 def name_levels(rows: DataFrame, column: str) -> DataFrame:
     """Distinct values of ``column`` with their 0-based position in code-point order.
 
-    Sorted by Spark's binary string order and numbered with ``zipWithIndex``,
-    which counts partitions first and then numbers them in parallel, so no
-    single task sees every level.
+    Ranges of names are numbered side by side, each from the count of the ranges
+    before it, so no single task sees every level.  The ranges are drawn anew
+    whenever they are computed, so they are kept before they are counted.
     """
-    distinct = rows.select(F.col(column).alias("level")).distinct().orderBy("level")
-    spark = rows.sparkSession
-    indexed = distinct.rdd.zipWithIndex().map(lambda p: (p[0][0], int(p[1])))
-    return spark.createDataFrame(indexed, f"level string, code int")
+    work_root(rows.sparkSession)  # where checkpoints go
+    placed = (rows.select(F.col(column).alias("level")).distinct().repartitionByRange("level").sortWithinPartitions("level")
+              .select("level", F.monotonically_increasing_id().alias("place")).checkpoint())
+    # The id holds the partition above its 33 lowest bits, and the row in the partition in them.
+    part, row = F.shiftright("place", 33), F.col("place").bitwiseAND(F.lit((1 << 33) - 1))
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = placed.groupBy(part.alias("part")).agg(F.count("*").alias("n")).select(  # one row per partition
+        "part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"))
+    return placed.join(offsets, part == F.col("part")).select("level", (F.col("offset") + row).cast("int").alias("code"))
 
 
 def ml_one_hot(scaled: DataFrame) -> DataFrame:

@@ -1,12 +1,15 @@
-"""Popularity model jobs: train and report hold-out quality, score pending songs.
+"""Popularity model jobs: train and report hold-out quality, score and watch pending songs.
 
-``train`` fits the forest on the warehouse tables and saves it under a model
-folder; the fitted model is also kept for the life of the process, so the
-reporting steps (predictions, metrics, importances, residuals) reuse one fit.
+``train`` fits the forest on the warehouse tables and saves it in a registry under the
+tables' version, so the reporting steps (predictions, metrics, importances, residuals)
+and later jobs use one fit, and changed tables get a new one.
 """
 
 from __future__ import annotations
 
+import hashlib
+import uuid
+
 from pyspark.sql import DataFrame, Window, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,27 +17,33 @@ from tracklake.functions.dates import parse_added_at, parse_release_date, utc_da
 from tracklake.ml import features as FT
 from tracklake.ml import forest as RF
 from tracklake.operators.normalize import parsed_items
+from tracklake.sources.files import create_marker, data_files, exists, read_marker
+
 
-_FITTED: dict[tuple, tuple] = {}
+def tables_version(spark: SparkSession, paths: dict[str, str]) -> str:
+    """A short name for the state of some Parquet tables: other files give another one."""
+    files = [(name, *file) for name, path in sorted(paths.items()) for file in sorted(data_files(spark, path))]
+    return hashlib.sha256(repr(files).encode()).hexdigest()[:24]
 
 
-def train(song: DataFrame, album: DataFrame, artist: DataFrame, model_dir: str | None = None,
-          max_depth: int = RF.DEFAULT_MAX_DEPTH, key: str | None = None):
-    """Fit (or reuse) the forest for these tables; returns (model, split-tagged rows).
+def train(song: DataFrame, album: DataFrame, artist: DataFrame, max_depth: int = RF.DEFAULT_MAX_DEPTH,
+          registry: str | None = None, version: str | None = None):
+    """Fit the forest for these tables; returns (model, split-tagged rows).
 
-    ``key`` names the inputs (e.g. their folder) for reuse within the process.
+    With a ``registry`` folder the model is saved there for this ``version`` of the
+    tables and depth, and the next call for the same ones loads it.
     """
-    cache_key = (key, max_depth) if key is not None else None
-    if cache_key is not None and cache_key in _FITTED:
-        return _FITTED[cache_key]
-    rows = RF.prepare(song, album, artist)
+    spark, rows = song.sparkSession, RF.prepare(song, album, artist)
+    entry = f"{registry}/_models/{version}-depth-{max_depth}"
+    if registry and exists(spark, entry):
+        return RF.load(spark, read_marker(spark, entry)), rows
     model = RF.fit(rows, max_depth=max_depth)
-    if model_dir:
-        RF.save(model, model_dir)
-    result = (model, rows)
-    if cache_key is not None:
-        _FITTED[cache_key] = result
-    return result
+    if registry:
+        path = f"{registry}/{uuid.uuid4().hex}"
+        RF.save(model, path)
+        if not exists(spark, entry):
+            create_marker(spark, entry, path)
+    return model, rows
 
 
 def forest_summary(model: RF.PopularityModel, rows: DataFrame) -> DataFrame:
@@ -73,12 +82,12 @@ def training_report(model: RF.PopularityModel, rows: DataFrame) -> DataFrame:
                       "baseline_mse")
 
 
-def pending_song_features(responses: DataFrame) -> DataFrame:
-    """Filled nine-column rows for each distinct track of the responses (first occurrence)."""
+def song_features(responses: DataFrame, *keys: str) -> DataFrame:
+    """The first occurrence of each track within ``keys``, as a row of the training frame with its ``snapshot_id``."""
     items = parsed_items(responses, dedupe=False).where(F.col("item.track.id").isNotNull())
     t = F.col("item.track")
-    first = Window.partitionBy("song_id").orderBy("snapshot_id", "playlist_pos", "item_pos")
-    rows = (items.select(
+    first = Window.partitionBy(*keys, "song_id").orderBy("snapshot_id", "playlist_pos", "item_pos")
+    return (items.select(
         "snapshot_id", "playlist_pos", "item_pos",
         t.getField("id").alias("song_id"), t.getField("name").alias("song_name"),
         t.getField("duration_ms").alias("duration_ms"),
@@ -88,15 +97,31 @@ def pending_song_features(responses: DataFrame) -> DataFrame:
         parse_release_date(t.getField("album").getField("release_date")).alias("release_date"),
         t.getField("album").getField("total_tracks").alias("total_tracks"),
         F.get(t.getField("album").getField("artists"), 0).getField("name").alias("artist_name"))
-        .withColumn("_rn", F.row_number().over(first)).where("_rn = 1"))
-    return FT.ml_fill_missing(rows.select(*FT.FRAME_COLUMNS))
+        .withColumn("_rn", F.row_number().over(first)).where("_rn = 1").select("snapshot_id", *FT.FRAME_COLUMNS))
 
 
 def score_pending(model: RF.PopularityModel, responses: DataFrame) -> DataFrame:
     """Predicted popularity of every distinct track in the pending responses."""
-    return RF.predict(model, pending_song_features(responses)) \
+    return RF.predict(model, FT.ml_fill_missing(song_features(responses))) \
         .select("song_id", F.col("prediction").alias("predicted_popularity"))
 
 
+def monitor_pending(model: RF.PopularityModel, responses: DataFrame) -> DataFrame:
+    """How far the model is off the scores that each pending snapshot reports.
+
+    Every snapshot has a row: its songs with a reported popularity, the means of that
+    and of the predictions, and the mean squared error.  A growing error calls for a
+    new model.
+    """
+    known = song_features(responses, "snapshot_id").where(F.col("popularity").isNotNull())
+    scored = RF.predict(model, known.withColumns(FT.fill_missing_columns()))
+    error = F.col("label") - F.col("prediction")
+    found = scored.groupBy("snapshot_id").agg(
+        F.count("*").alias("song_count"), F.avg("label").alias("mean_popularity"),
+        F.avg("prediction").alias("mean_prediction"), F.avg(error * error).alias("mse"))
+    return (responses.select("snapshot_id").distinct().join(found, "snapshot_id", "left")
+            .withColumn("song_count", F.coalesce("song_count", F.lit(0).cast("bigint"))))
+
+
 def load_model(spark: SparkSession, model_dir: str) -> RF.PopularityModel:
     return RF.load(spark, model_dir)

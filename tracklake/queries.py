@@ -8,8 +8,6 @@ models) write into a new run folder under the session's shared work folder
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -249,10 +247,8 @@ def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
 # ---- popularity model -------------------------------------------------------
 
 def _model(spark: SparkSession, folder: str):
-    key = hashlib.sha1(folder.encode()).hexdigest()[:12]
-    model_dir = f"{work_root(spark)}/models/popularity-{key}"
-    s, a, r = _tables(spark, folder)
-    return POP.train(s, a, r, model_dir=model_dir, max_depth=MODEL_DEPTH, key=folder)
+    version = POP.tables_version(spark, TB.warehouse_paths(folder))
+    return POP.train(*_tables(spark, folder), max_depth=MODEL_DEPTH, registry=f"{work_root(spark)}/models", version=version)
 
 
 def _filled(spark, folder):
@@ -340,6 +336,11 @@ def popularity_model_scoring(spark: SparkSession, folder: str) -> DataFrame:
     return POP.score_pending(model, TB.playlist_response(spark, folder))
 
 
+def popularity_model_monitoring(spark: SparkSession, folder: str) -> DataFrame:
+    model, _ = _model(spark, folder)
+    return POP.monitor_pending(model, TB.playlist_response(spark, folder))
+
+
 def popularity_drift(spark: SparkSession, folder: str) -> DataFrame:
     return DR.popularity_drift(TB.song(spark, folder))
 
