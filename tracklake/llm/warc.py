@@ -19,12 +19,12 @@ import gzip
 import hashlib
 import io
 import uuid
-import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import BinaryIO
 
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,6 +32,7 @@ from tracklake.llm.common import stored
 
 RECORD_END = "\r\n\r\n"
 RECORDS_PER_FILE = 20_000
+BATCH_BYTES = 1 << 20
 SOFTWARE = b"software: tracklake archive converter\r\nformat: WARC File Format 1.1\r\n"
 
 
@@ -104,6 +105,19 @@ def warc_record(headers: list[tuple[str, str]], block: bytes) -> bytes:
     return "\r\n".join(lines).encode("utf-8", "surrogateescape") + block
 
 
+def _batches(rows: Iterator[tuple], names: list[str], types: list[pa.DataType]) -> Iterator[pa.RecordBatch]:
+    """Rows as batches of about ``BATCH_BYTES``, counted by their last column, or one larger row."""
+    held, size = [], 0
+    for row in rows:
+        held.append(row)
+        size += len(row[-1] or b"") + 500
+        if size >= BATCH_BYTES:
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*held), types)], names)
+            held, size = [], 0
+    if held:
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*held), types)], names)
+
+
 def _archives(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path).select("path", "content")
 
@@ -133,13 +147,12 @@ def convert(spark: SparkSession, arc_path: str, warc_path: str, min_revisit_byte
                 .select("path", "offset", "kept"))
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for path, content in zip(batch.column("path").to_pylist(), batch.column("content")):
-                for r in arc_records(content.as_py()):
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([x]) for x in (path, r.offset, r.fields["url"].encode("utf-8", "surrogateescape"), r.fields["archive-date"],
-                                                 r.fields["ip-address"], r.fields["content-type"], zlib.compress(r.content, 1))],
-                        ["path", "offset", "url", "date", "ip", "type", "packed"])
+        rows = ((path, r.offset, r.fields["url"].encode("utf-8", "surrogateescape"), r.fields["archive-date"],
+                 r.fields["ip-address"], r.fields["content-type"], zstandard.compress(r.content, 1))
+                for batch in batches for path, content in zip(batch.column("path").to_pylist(), batch.column("content"))
+                for r in arc_records(content.as_py()))
+        yield from _batches(rows, ["path", "offset", "url", "date", "ip", "type", "packed"],
+                            [pa.string(), pa.int64(), pa.binary(), pa.string(), pa.string(), pa.string(), pa.binary()])
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = True
@@ -161,7 +174,7 @@ def convert(spark: SparkSession, arc_path: str, warc_path: str, min_revisit_byte
 
 def _converted(row: dict) -> bytes:
     """The WARC record for an ARC record and, if it is a revisit, the one that it refers to."""
-    content = zlib.decompress(row["packed"])
+    content = zstandard.decompress(row["packed"])
     head, payload = ArcRecord({}, 0, content).parts()
     kept = row["kept"]
     headers = [("WARC-Type", "revisit" if kept else "response" if head else "resource"),
@@ -197,17 +210,17 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     payload_digest, refers_to_id, http_head, payload``.  A revisit's payload is null.
     """
 
+    def rows(content: bytes) -> Iterator[tuple]:
+        for h, block in warc_records(content):
+            if h["warc-type"] != "warcinfo":
+                head, payload = ArcRecord({}, 0, block).parts()
+                yield (h["warc-record-id"], h["warc-type"], h["warc-target-uri"].encode("utf-8", "surrogateescape").decode("utf-8", "replace"),
+                       h["warc-date"], h["warc-payload-digest"].removeprefix("sha1:"), h.get("warc-refers-to"), head.decode("latin-1"),
+                       None if h["warc-type"] == "revisit" else payload)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for content in batch.column("content"):
-                for h, block in warc_records(content.as_py()):
-                    if h["warc-type"] == "warcinfo":
-                        continue
-                    head, payload = ArcRecord({}, 0, block).parts()
-                    row = (h["warc-record-id"], h["warc-type"], h["warc-target-uri"].encode("utf-8", "surrogateescape").decode("utf-8", "replace"),
-                           h["warc-date"], h["warc-payload-digest"].removeprefix("sha1:"), h.get("warc-refers-to"), head.decode("latin-1"),
-                           None if h["warc-type"] == "revisit" else payload)
-                    yield pa.RecordBatch.from_arrays([pa.array([x], t) for x, t in zip(row, [pa.string()] * 7 + [pa.binary()])], names)
+        every = (row for batch in batches for content in batch.column("content") for row in rows(content.as_py()))
+        yield from _batches(every, names, [pa.string()] * 7 + [pa.binary()])
 
     names = ["record_id", "record_type", "url", "date", "payload_digest", "refers_to_id", "http_head", "payload"]
     return _archives(spark, path).mapInArrow(run, ", ".join(f"{n} string" for n in names[:-1]) + ", payload binary")
