@@ -31,8 +31,8 @@ from tracklake.llm.common import Numbering, Runs, documents, gather_runs, in_pie
 #: How the published rank files expect a text to be cut.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Bytes of text in a block; what one task holds of it stays in proportion.
-BLOCK_BYTES = 16 << 20
-MIN_BUCKETS = 256
+BLOCK_BYTES = 8 << 20
+MIN_BUCKETS = 64
 DOCUMENTS = -1
 
 _CUT = regex.compile(PATTERN)
@@ -88,7 +88,7 @@ def _block_rows(name: str, buckets: int, cutter: TextCutter, ids: list, flat: np
         packed.append(word)
     for bucket, (places, packed) in held.items():
         rows.append((bucket, join_frames([pack_numbers(np.diff(places, prepend=0)), pack_numbers(np.array([len(w) for w in packed])),
-                                    zstandard.compress(b"".join(packed), 3)])))
+                                    zstandard.compress(b"".join(packed), 9)])))
     return pa.RecordBatch.from_arrays([pa.array([name] * len(rows)), pa.array([r[0] for r in rows], pa.int32()),
                                        pa.array([r[1] for r in rows], pa.binary())], ["block", "bucket", "data"])
 
