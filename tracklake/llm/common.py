@@ -151,9 +151,12 @@ REMEMBERED_WORDS = 600_000
 class WordRuns:
     """Turns texts into numbers word by word; each distinct word is worked out once.
 
-    A subclass says in :meth:`learn` which run of numbers stands for a word.
+    It starts anew after ``most`` distinct words.  A subclass says in :meth:`learn`
+    which run of numbers stands for a word.
     """
 
+    most = REMEMBERED_WORDS
+
     def __init__(self):
         self.forget()
 
@@ -166,7 +169,7 @@ class WordRuns:
 
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The numbers of all texts in one array, and how many each text has."""
-        if len(self.words) > REMEMBERED_WORDS:
+        if len(self.words) > self.most:
             self.forget()
         split = [t.split() for t in texts]
         picks = self.words.of([w for words in split for w in words])

@@ -41,6 +41,8 @@ _PARTS = re.compile(rb"[A-Za-z\x80-\xff]+|[0-9]+|[^A-Za-z0-9\x80-\xff]+")
 class WordBuckets(WordRuns):
     """Rows of the vector table for the letters, digits and marks of each word."""
 
+    most = 150_000  # quick to work out again
+
     def learn(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         parts = [_PARTS.findall(word) for word in words]
         return (np.array([zlib.crc32(p) % BUCKETS for found in parts for p in found], np.uint32),
