@@ -135,7 +135,12 @@ def _ask(blocks: DataFrame, answers: list[DataFrame], about: Totals) -> DataFram
         order = np.lexsort((table.column("shard").to_numpy(), level)).tolist()
         state = Scoring(Block.read(table.column("data")[order[0]].as_py()), about)
         for k in range(1, known + 1):
-            state.answer(*_columns([table.column("data")[i].as_py() for i in order if level[i] == k], 3))
+            own = [i for i in order if level[i] == k]
+            codes, counts, _ = _columns([table.column("data")[i].as_py() for i in own], 3)
+            nodes = np.zeros(len(codes), np.int64)
+            nodes[counts > 0] = np.concatenate([np.zeros(0, np.int64), *[
+                1 + table.column("shard")[i].as_py() + np.cumsum(unpack(split_frames(table.column("data")[i].as_py())[2])) * about.shards for i in own]])
+            state.answer(codes, nodes, counts)
         return rows(table.column("block")[0].as_py(), state)
 
     if not answers:
@@ -171,11 +176,19 @@ def _answer(asked: DataFrame, prior: float, about: Totals) -> DataFrame:
         trie, rows = TrieLevel(context[first], word[first], quantised(p), count), []
         if (len(first) + 1) * about.shards >> (64 - about.word_bits):
             raise ValueError("too many contexts for numbers of 64 bits")
-        for block, (context, word, _, seen, lower) in zip(table.column("block").to_pylist(), blocks):
-            place, code, known = trie.find(context, word)
-            code = np.where(code > 0, code, quantised(prior * probability(lower) / (seen + prior)))
-            node = np.where(known >= MIN_COUNT, 1 + shard + place * about.shards, 0)
-            rows.append((block, shard, join_frames([pack(code), pack(node), pack(np.where(node > 0, known, 0))])))
+        # All blocks are looked up together, so each part of the trie is read once.
+        context, word, _, seen, lower = map(np.concatenate, zip(*blocks))
+        order = np.argsort(context.astype(np.uint64) << np.uint64(about.word_bits) | word.astype(np.uint64), kind="stable")
+        found = [np.empty_like(x) for x in (context, context, context)]
+        for whole, part in zip(found, trie.find(context[order], word[order])):
+            whole[order] = part
+        place, code, known = found
+        code = np.where(code > 0, code, quantised(prior * probability(lower) / (seen + prior)))
+        known[known < MIN_COUNT] = 0
+        ends = np.cumsum([len(b[0]) for b in blocks])
+        for block, a, b in zip(table.column("block").to_pylist(), [0, *ends], ends):
+            places = place[a:b][known[a:b] > 0]  # these rise
+            rows.append((block, shard, join_frames([pack(code[a:b]), pack(known[a:b]), pack(np.diff(places, prepend=0))])))
         return table_of(rows)
 
     return asked.groupBy("shard").applyInArrow(meet, ROWS)

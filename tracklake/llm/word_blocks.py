@@ -31,7 +31,7 @@ ROWS = "block string, shard int, data binary"
 def pack(numbers: np.ndarray) -> bytes:
     """Unsigned 64-bit numbers as one compressed frame, all lowest bytes first; high zeros cost nothing."""
     octets = np.ascontiguousarray(numbers, "<u8").view(np.uint8).reshape(-1, 8)
-    return zstandard.compress(np.ascontiguousarray(octets.T).tobytes(), 1)
+    return zstandard.compress(np.ascontiguousarray(octets.T).tobytes(), 3)
 
 
 def unpack(frame: bytes) -> np.ndarray:
@@ -90,6 +90,11 @@ class _Builder:
             head = json.dumps(lang).encode() + b"\t"
             words += [head + word for word in own]
         flat = np.concatenate([part.astype(np.int64) + starts[lang] for lang, _, part in self.flats])
+        # Frequent words get small numbers, which compress better.
+        order = np.argsort(-np.bincount(flat, minlength=len(words)), kind="stable")
+        rank = np.empty(len(words), np.int64)
+        rank[order] = np.arange(len(words))
+        flat, words = rank[flat], [words[k] for k in order.tolist()]
         counted = np.repeat([c for _, c, _ in self.flats], self.counts).astype(bool)
         times = np.bincount(flat[counted], minlength=len(words))
         yield name, -1 - zlib.crc32(name.encode()) % (1 << 20), join_frames([zstandard.compress(json.dumps(self.docs).encode(), 1), pack(np.array(self.counts)), pack(flat)])
