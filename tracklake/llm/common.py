@@ -36,6 +36,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def free_names(df: DataFrame, *names: str) -> list[str]:
+    """``names``, each with as many underscores behind it as it takes to be no column of ``df``."""
+    taken, free = {c.lower() for c in df.columns}, []
+    for name in names:
+        while name.lower() in taken:
+            name += "_"
+        free.append(name)
+    return free
+
+
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once for all its uses."""
     return F.element_at(F.transform(F.array(value), use), 1)

@@ -10,6 +10,9 @@ Many short lines can share a segment, as those of a form with a changing number
 Where one edit is allowed, they meet by all but one of ``PIECES`` small pieces instead,
 so only near-equal lines become pairs.  Where more are, lines that share a segment are
 told apart by their letter counts while they are joined.
+
+Null texts and lines of white space take no part; repeated rows are treated alike; an
+empty table gives no rows; columns beside ``doc_id`` and ``text`` can have any name.
 """
 
 from __future__ import annotations
@@ -17,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracklake.llm.common import connected_components, documents, stored
+from tracklake.llm.common import connected_components, documents, free_names, stored
 
 #: Line lengths, each with the edits that a line from there on may differ by.
 EDITS_FROM = ((0, 1), (40, 2), (80, 3), (160, 4))
@@ -25,8 +28,8 @@ EDITS_FROM = ((0, 1), (40, 2), (80, 3), (160, 4))
 MIN_NEAR_CHARS = 20
 #: Parts of a line of which one may differ when one edit is allowed.
 PIECES = 32
-#: Groups of letters that are counted in each line: one edit changes two of the counts by one at most.
-COUNTED = ("e", "t", "a", "o", "i", "n", "s", "r", "hk", "lw", "dy", "uv", "cg", "mp", "bf", "0123456789")
+#: Characters counted in each line, sixteen to a number: one edit changes two of the counts by one at most.
+COUNTED = ("etaoinsrhldcumfp", "gwybvk0123456789")
 SPACES = " \t\n\x0b\x0c\r"
 
 
@@ -89,7 +92,8 @@ def _by_edits(length: Column, edits: int | None, make) -> Column:
 
 def in_classes(lines: DataFrame, edits: int | None) -> DataFrame:
     """``lines`` once for each ``class`` that an equally long or shorter line in reach can have."""
-    near = [length_class(F.greatest(F.length("line") - shorter, F.lit(1))) for shorter in range(_most(edits) + 1)]
+    length = F.length("line")
+    near = [length_class(F.greatest(length - F.least(F.lit(shorter), allowed_edits(length, edits)), F.lit(1))) for shorter in range(_most(edits) + 1)]
     return lines.withColumn("class", F.explode(F.array_distinct(F.array(*near))))
 
 
@@ -110,6 +114,22 @@ def piece_keys(shorter: int) -> Column:
     return F.transform(F.sequence(F.lit(0), F.lit(PIECES - 1)), without)
 
 
+def letter_counts(letters: str) -> Column:
+    """How often each of sixteen ASCII characters is in ``line``, four bits for each.
+
+    A count modulo 8 is the place of a window on a run of four ones and four zeros.  So
+    counts that differ by one differ in one bit, and those further apart in up to four.
+    """
+    def window(letter: str) -> Column:
+        count = F.octet_length("line") - F.octet_length(F.replace(F.col("line"), F.lit(letter), F.lit("")))
+        return F.call_function("shiftright", F.lit(0xF0F0), count % 8).bitwiseAND(F.lit(15)).cast("long")
+
+    packed = F.lit(0).cast("long")
+    for place, letter in enumerate(letters):
+        packed = packed.bitwiseOR(F.shiftleft(window(letter), 4 * place))
+    return packed
+
+
 def sharing_lines(keyed: DataFrame) -> DataFrame:
     """The ``line_id`` of lines that have a key of ``reach`` in common with another line.
 
@@ -131,14 +151,13 @@ def meeting_pairs(texts: DataFrame, edits: int | None) -> DataFrame:
         return F.concat(piece_keys(0), piece_keys(1)) if n == 1 else segment_keys(n, True)
 
     length = F.length("line")
-    counted = texts.select("line_id", "line", allowed_edits(length, edits).alias("edits"), *[
-        (length - F.length(F.translate("line", letters, ""))).alias(f"n{k}") for k, letters in enumerate(COUNTED)])
-    known = ["edits", *[f"n{k}" for k in range(len(COUNTED))]]
-    index = counted.withColumn("class", length_class(length)).select(
+    known = ["edits", *[f"count{k}" for k in range(len(COUNTED))]]
+    sized = texts.withColumn("edits", allowed_edits(length, edits))
+    index = sized.withColumn("class", length_class(length)).select(
         F.explode(_by_edits(length, edits, own)).alias("key"), F.col("line_id").alias("a"), *[F.col(c).alias(f"a_{c}") for c in known])
-    probe = in_classes(counted, edits).select(
+    probe = in_classes(sized, edits).select(
         F.explode(_by_edits(F.col("class"), edits, reach)).alias("b_key"), F.col("line_id").alias("b"), *[F.col(c).alias(f"b_{c}") for c in known])
-    apart = sum((F.abs(F.col(f"a_{c}") - F.col(f"b_{c}")) for c in known[1:]), F.lit(0))
+    apart = sum((F.bit_count(F.col(f"a_{c}").bitwiseXOR(F.col(f"b_{c}"))) for c in known[1:]), F.lit(0))
     close = (F.col("key") == F.col("b_key")) & (F.col("a") != F.col("b")) & (apart <= 2 * F.least("a_edits", "b_edits"))
     return index.join(probe, close).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
@@ -147,12 +166,14 @@ def line_links(docs: DataFrame, edits: int | None = None, min_chars: int = MIN_N
     """Pairs ``a, b`` of different lines, by ``line_id``, within the edits that the shorter one allows."""
     lines = corpus_lines(docs).where(F.length("line") >= min_chars).select("line_id", "line")
     reach = _by_edits(F.col("class"), edits, lambda n: segment_keys(n, True))
-    keyed = stored(in_classes(lines, edits).withColumn("reach", reach).select("line_id", "class", "reach").dropDuplicates(["line_id", "class"]), "line-keys")
+    keyed = stored(in_classes(lines, edits).select("line_id", "class", reach.alias("reach")).distinct(), "line-keys")
     wanted = sharing_lines(keyed)
-    texts = stored(lines.join(wanted.hint("merge"), "line_id", "left_semi").dropDuplicates(["line_id"]), "line-texts")
+    texts = lines.join(wanted.hint("merge"), "line_id", "left_semi").distinct()
+    texts = stored(texts.select("*", *[letter_counts(letters).alias(f"count{k}") for k, letters in enumerate(COUNTED)]), "line-texts")
     met = stored(meeting_pairs(texts, edits), "line-pairs")
     # Pairs are small and slow to compare: by size alone they would all go to a few tasks.
     met = met.repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "a", "b")
+    texts = texts.select("line_id", "line")
     left, right = texts.toDF("a", "left_line"), texts.toDF("b", "right_line")
     one, other = F.col("left_line"), F.col("right_line")
     close = _by_edits(F.least(F.length(one), F.length(other)), edits, lambda n: F.levenshtein(one, other, n) >= 0)
@@ -178,18 +199,30 @@ def line_groups(docs: DataFrame, edits: int | None = None, min_chars: int = MIN_
         "doc_id", "line_no", "group_id", "n_links", F.struct("doc_id", "line_no").eqNullSafe(F.col("first")).alias("kept"))
 
 
+def marked(places: str) -> Column:
+    """A byte for each number from 0 to the last of the ascending ``places``: ``x`` for those listed, else ``-``.
+
+    A byte is found by its number at once, however many there are.
+    """
+    def step(place: Column, i: Column) -> Column:
+        before = F.when(i == 0, -1).otherwise(F.get(F.col(places), i - 1))
+        return F.concat(F.repeat(F.lit("-"), place - before - 1), F.lit("x"))
+
+    return F.array_join(F.transform(places, step), "").cast("binary")
+
+
 def without_repeated_lines(docs: DataFrame, edits: int | None = None, min_chars: int = MIN_NEAR_CHARS) -> DataFrame:
     """``docs`` with each repeated line left only where it comes first.
 
     Lines of white space stay.  A document whose lines all came before keeps its
     row with what is left of its text; a null text stays null.
     """
+    doc, marks = free_names(docs, "_doc", "_marks")
     groups = line_groups(docs, edits, min_chars).where(~F.col("kept"))
-    dropped = groups.groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_set("line_no").alias("_dropped"))
-    joined = docs.join(dropped, docs["doc_id"].eqNullSafe(F.col("_doc")), "left")
-    gone = F.map_from_arrays("_dropped", F.transform("_dropped", lambda _: F.lit(True)))
-    rest = F.array_join(F.filter(F.split("text", "\n", -1), lambda _, i: F.element_at(gone, i).isNull()), "\n")
-    return joined.select(*[(F.when(F.col("_dropped").isNull(), F.col("text")).otherwise(rest) if c == "text" else docs[c]).alias(c)
+    dropped = groups.groupBy(F.col("doc_id").alias(doc)).agg(F.sort_array(F.collect_set("line_no")).alias("places"))
+    joined = docs.join(dropped.select(doc, marked("places").alias(marks)), docs["doc_id"].eqNullSafe(F.col(doc)), "left")
+    rest = F.array_join(F.filter(F.split("text", "\n", -1), lambda _, i: F.substring(F.col(marks), i + 1, F.lit(1)) != F.lit(b"x")), "\n")
+    return joined.select(*[(F.when(F.col(marks).isNull(), F.col("text")).otherwise(rest) if c == "text" else docs[c]).alias(c)
                            for c in docs.columns])
 
 
