@@ -151,6 +151,45 @@ def test_repeated_lines_stay_where_they_come_first(spark):
     assert kept == {1: rows[0][1], 2: "new", 3: None, 4: ""}
 
 
+def test_letter_counts_differ_by_as_many_bits(spark):
+    lines = ["", "tee", "eeeeeeee", "eeeeeeeee", "été 100", "to"]
+    rows = spark.createDataFrame([(x,) for x in lines], "line string").select(
+        "line", *[line_dedup.letter_counts(letters).alias(letters) for letters in line_dedup.COUNTED]).collect()
+    for one in rows:
+        for other in rows:
+            bits = sum(((one[x] ^ other[x]) % (1 << 64)).bit_count() for x in line_dedup.COUNTED)
+            apart = [abs(one.line.count(c) - other.line.count(c)) % 8 for x in line_dedup.COUNTED for c in x]
+            assert bits == sum(min(d, 8 - d) for d in apart)
+
+
+def test_a_long_text_loses_every_second_line(spark):
+    lines = [f"line {k} of a text" for k in range(20_000)]
+    docs = spark.createDataFrame([(1, "\n".join(lines[::2])), (2, "\n".join(lines))], "doc_id long, text string")
+    kept = {r.doc_id: r.text for r in line_dedup.without_repeated_lines(docs, min_chars=100).collect()}
+    assert kept == {1: "\n".join(lines[::2]), 2: "\n".join(lines[1::2])}
+
+
+CLASHING = ("target", "source_size", "copies", "row", "_source", "_copy", "quality_score", "_doc", "_marks", "_dropped", "places",
+            "_words", "_key", "component_id", "line", "line_id", "n_links", "fp", "_hash", "size")
+
+
+def test_other_columns_can_have_any_name(spark):
+    rng = random.Random(6)
+    rows = [(k, " ".join(f"w{rng.randrange(500)}" for _ in range(60)) + "\na line that they share", f"s{k % 2}", 7) for k in range(40)]
+    plain = spark.createDataFrame([(*r[:3], 0) for r in rows], f"{DOCS}, n_chars int")
+    wide = plain.select("*", *[F.concat(F.lit(name), F.col("doc_id")).alias(name) for name in CLASHING])
+    labels = spark.createDataFrame([(k, 1) for k in range(40)], "doc_id long, quality int")
+    model = quality_classifier.fit(plain, labels)
+    steps = [line_dedup.without_repeated_lines, mixing.mixed_documents, lambda d: corpus_pipeline.drop_repeated_lines(spark, d, ""),
+             lambda d: corpus_pipeline.keep_one_of_near_copies(spark, d, ""), lambda d: quality_classifier.with_scores(d, *model, "score")]
+    for step in steps:
+        got = step(wide)
+        assert got.columns[: len(wide.columns)] == wide.columns
+        found = got.collect()
+        assert all(r[name] == f"{name}{r.doc_id}" for r in found for name in CLASHING)
+        assert sorted(map(str, step(plain).collect())) == sorted(str(r) for r in got.drop(*CLASHING).collect())
+
+
 def test_near_copies_leave_documents_without_an_id_of_their_own(spark):
     rng = random.Random(4)
     one, two, three, four = (" ".join(f"w{rng.randrange(10**6)}" for _ in range(80)) for _ in range(4))

@@ -121,10 +121,17 @@ def plan_mix(sized: DataFrame, weights: tuple[float, ...] = (1.0, 2.0, 3.0),
 
 def mixed_documents(docs: DataFrame, weights: tuple[float, ...] = (1.0, 2.0, 3.0),
                     max_repeats: int = MAX_REPEATS) -> DataFrame:
-    """``docs`` with each row left out, kept or repeated as the mix takes it."""
-    mix = with_copies(docs, plan_mix(stored(word_sizes(docs), "mix-sizes"), weights, max_repeats))
-    copies = F.explode(F.sequence(F.lit(1).cast("long"), F.col("copies")))
-    return mix.where(F.col("copies") > 0).select(*[mix[c] for c in docs.columns], copies.alias("_copy")).drop("_copy")
+    """``docs`` with each row left out, kept or repeated as the mix takes it.
+
+    Null and empty texts have no words and follow their source's threshold; a null
+    source is a source; repeated rows are taken together; an empty table gives no
+    rows; other columns can have any name.
+    """
+    # All columns travel as one, so that none can share a name with those of the plan.
+    rows = docs.select("doc_id", "source", F.struct("*").alias("row"))
+    mix = with_copies(rows, plan_mix(stored(word_sizes(docs), "mix-sizes"), weights, max_repeats))
+    times = F.sequence(F.lit(1).cast("long"), F.col("copies"))
+    return mix.where(F.col("copies") > 0).select("row", F.explode(times)).select("row.*")
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

@@ -200,21 +200,23 @@ def fit(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> tuple[
     return vectors, train(x[order], y[order])
 
 
-def with_scores(docs: DataFrame, vectors: np.ndarray, network: Network) -> DataFrame:
-    """Add ``quality_score``, the probability that a row's text is of good quality.
+def with_scores(docs: DataFrame, vectors: np.ndarray, network: Network, name: str = "quality_score") -> DataFrame:
+    """Add ``name``, the probability that a row's text is of good quality, as the last column.
 
     Null and empty texts are scored as texts without words; repeated rows are
-    scored alike; an empty table gives no rows; other columns are kept.
+    scored alike; an empty table gives no rows; other columns are kept, but one
+    that is called ``name`` gives way.
     """
+    docs = docs.drop(name)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             column = batch.schema.get_field_index("text")
             numbered = pa.RecordBatch.from_arrays([pa.array(range(len(batch))), batch.column(column)], ["doc_id", "text"])
             scores = [network.score(pooled(texts, vectors)) for _, texts in in_pieces(iter([numbered]))]
-            yield batch.append_column("quality_score", pa.array(np.concatenate(scores) if scores else np.zeros(0)))
+            yield batch.append_column(name, pa.array(np.concatenate(scores) if scores else np.zeros(0)))
 
-    return docs.mapInArrow(run, StructType([*docs.schema, StructField("quality_score", DoubleType())]))
+    return docs.mapInArrow(run, StructType([*docs.schema, StructField(name, DoubleType())]))
 
 
 def read_labels(spark: SparkSession, folder: str) -> DataFrame:
