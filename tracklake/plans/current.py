@@ -29,21 +29,31 @@ def current_rows(table: DataFrame) -> DataFrame:
     return table.where(F.col(key) != key).groupBy(F.col(key).alias("_key")).agg(latest.alias("latest")).select("latest.row.*")
 
 
-def refresh_current_tables(tables: dict[str, DataFrame], folder: str) -> str:
-    """Write the current song, album and artist tables below ``folder``; return the version."""
+def write_version(tables: dict[str, DataFrame], folder: str) -> str:
+    """Write ``tables`` to a new version below ``folder`` and mark it as finished; return its name."""
     version = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S.%f}-{uuid.uuid4().hex[:8]}"
     for name, table in tables.items():
-        current_rows(table).write.parquet(f"{folder}/{version}/{name}")
+        table.write.parquet(f"{folder}/{version}/{name}")
     create_marker(next(iter(tables.values())).sparkSession, f"{folder}/_versions/{version}")
     return version
 
 
-def read_current_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One of the current tables as of the last finished refresh."""
+def newest_version(spark: SparkSession, folder: str) -> str:
+    """The last finished version below ``folder``."""
     versions = [path.rsplit("/", 1)[1] for path in list_files(spark, f"{folder}/_versions")]
     if not versions:
         raise ValueError(f"no finished refresh below {folder}")
-    return spark.read.schema(schemas.TABLE_SCHEMAS[name]).parquet(f"{folder}/{max(versions)}/{name}")
+    return max(versions)
+
+
+def refresh_current_tables(tables: dict[str, DataFrame], folder: str) -> str:
+    """Write the current song, album and artist tables below ``folder``; return the version."""
+    return write_version({name: current_rows(table) for name, table in tables.items()}, folder)
+
+
+def read_current_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """One of the current tables as of the last finished refresh."""
+    return spark.read.schema(schemas.TABLE_SCHEMAS[name]).parquet(f"{folder}/{newest_version(spark, folder)}/{name}")
 
 
 CURRENT_SONG_SQL = """

@@ -22,6 +22,7 @@ from tracklake.operators import quality as Q
 from tracklake.operators import views as V
 from tracklake.plans import current as CU
 from tracklake.plans import dashboard as DB
+from tracklake.plans import history as HI
 from tracklake.plans import pipeline as PL
 from tracklake.plans import popularity as POP
 from tracklake.session import run_folder, work_root
@@ -365,3 +366,13 @@ def warehouse_current_state(spark: SparkSession, folder: str) -> DataFrame:
     root = run_folder(spark, "warehouse_current_state")
     CU.refresh_current_tables(TB.warehouse(spark, folder), root)
     return CU.read_current_table(spark, root, "song").drop("source_file", "loaded_at")
+
+
+def warehouse_history(spark: SparkSession, folder: str) -> DataFrame:
+    root = run_folder(spark, "warehouse_history")
+    HI.refresh_history(TB.warehouse(spark, folder), root)
+    return HI.read_history(spark, root, "album")
+
+
+def song_popularity_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return HI.song_popularity_trend(*_tables(spark, folder))
