@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import struct
 from collections.abc import Callable, Iterator
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -101,6 +102,10 @@ class Numbering(dict):
     def of(self, keys) -> np.ndarray:
         return np.fromiter(map(self.__getitem__, keys), np.int64, len(keys))
 
+    def since(self, number: int) -> list:
+        """The keys from ``number`` on, without a walk over those before."""
+        return list(islice(reversed(self), len(self) - number))[::-1]
+
 
 def pack_numbers(numbers: np.ndarray) -> bytes:
     """Unsigned 32-bit numbers as one compressed frame, all lowest bytes first."""
@@ -121,7 +126,7 @@ class Runs:
         self.starts = self.lengths
 
     def add(self, lists: list[list[int]]) -> None:
-        self.add_flat(np.fromiter((i for ids in lists for i in ids), np.uint32), np.array([len(x) for x in lists], np.int64))
+        self.add_flat(np.fromiter(chain.from_iterable(lists), np.uint32), np.array([len(x) for x in lists], np.int64))
 
     def add_flat(self, values: np.ndarray, lengths: np.ndarray) -> None:
         self.values = np.concatenate((self.values, values))
@@ -184,7 +189,7 @@ class WordRuns:
         split = [t.split() for t in texts]
         picks = self.words.of([w for words in split for w in words])
         if len(self.words) > len(self.of_word.lengths):
-            self.of_word.add_flat(*self.learn(list(self.words)[len(self.of_word.lengths):]))
+            self.of_word.add_flat(*self.learn(self.words.since(len(self.of_word.lengths))))
         return self.of_word.gather(picks), run_sums(self.of_word.lengths[picks], np.array([len(words) for words in split], np.int64))
 
 

@@ -110,15 +110,20 @@ class WordEncoder(WordRuns):
     Each distinct word goes through the library once.  Before that, ASCII words are
     lower-cased, as the model's own normaliser does, and punctuation is cut off the
     end of a word where an ASCII letter or digit stands before it: there the
-    pre-tokeniser always cuts, while it keeps a run of symbols whole.
+    pre-tokeniser always cuts, while it keeps a run of symbols whole.  What is left in
+    ASCII needs no normaliser, and mere letters no pre-tokeniser that splits them.
     """
 
     def __init__(self, model: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
-        self.library = Tokenizer.from_str(model)
-        self.library.encode_special_tokens = True
+        steps = json.loads(model)
+        as_bytes = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}
+        whole, ascii_words, letters = ({}, {"normalizer": None}, {"normalizer": None, "pre_tokenizer": as_bytes})
+        self.libraries = [Tokenizer.from_str(json.dumps(steps | changes)) for changes in (whole, ascii_words, letters)]
+        for library in self.libraries:
+            library.encode_special_tokens = True
         super().__init__()
 
     def forget(self) -> None:
@@ -128,6 +133,10 @@ class WordEncoder(WordRuns):
     def learn(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         parts, counts = [], []
         for word in words:
+            if word.isalpha():
+                parts.append(word.lower())
+                counts.append(1)
+                continue
             if word.isascii():
                 word = word.lower()
             core = word.rstrip(PUNCTUATION)
@@ -135,8 +144,15 @@ class WordEncoder(WordRuns):
             parts += pair
             counts.append(len(pair))
         picks = self.parts.of(parts)
-        unseen = [p.decode("utf-8", "replace") for p in list(self.parts)[len(self.of_part.lengths):]]
-        self.of_part.add([e.ids for e in self.library.encode_batch_fast(unseen, add_special_tokens=False)])
+        unseen = self.parts.since(len(self.of_part.lengths))
+        kinds = np.fromiter((part.isascii() + part.isalpha() for part in unseen), np.int64, len(unseen))
+        ids: list = [None] * len(unseen)
+        for kind, library in enumerate(self.libraries):
+            places = np.flatnonzero(kinds == kind).tolist()
+            texts = [unseen[k].decode("utf-8", "replace") for k in places]
+            for k, found in zip(places, library.encode_batch_fast(texts, add_special_tokens=False)):
+                ids[k] = found.ids
+        self.of_part.add(ids)
         return self.of_part.gather(picks), run_sums(self.of_part.lengths[picks], np.array(counts))
 
 
