@@ -3,11 +3,12 @@
 Features follow ``tracklake.ml.features``: six numeric columns scaled with
 bounds fitted on the whole frame, then one indicator per album name and per
 artist name except the first level in sort order.  Name codes come from the
-level tables (a join, so vocabularies stay distributed); ``OneHotEncoder``
-and ``VectorAssembler`` build the sparse vector on the JVM, and
-``RandomForestRegressor`` fits 100 trees that consider every feature at each
-split.  A fitted model is saved with its bounds and level tables so scoring
-new songs uses exactly the training encoding.
+level tables (a join, so vocabularies stay distributed).  100 trees that consider
+every feature at each split grow from these codes (``tracklake.ml.growth``), as
+MLlib's own fit unfolds each row to all its features.  The result is an MLlib model:
+``OneHotEncoder`` and ``VectorAssembler`` build the sparse vectors that it scores.
+A fitted model is saved with its bounds and level tables so scoring new songs uses
+exactly the training encoding.
 """
 
 from __future__ import annotations
@@ -17,16 +18,21 @@ from dataclasses import dataclass, field
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml.linalg import Vectors
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, Window, SparkSession
 from pyspark.sql import functions as F
 
 from tracklake.ml import features as FT
+from tracklake.ml import growth
+from tracklake.session import run_folder, work_root
 
 NUM_TREES = 100
 SEED = 42
 DEFAULT_MAX_DEPTH = 10
-ROWS_PER_PARTITION = 50_000
+NODE = """treeID int, nodeData struct<id: int, prediction: double, impurity: double, impurityStats: array<double>,
+rawCount: bigint, gain: double, leftChild: int, rightChild: int,
+split: struct<featureIndex: int, leftCategoriesOrThreshold: array<double>, numCategories: int>>"""
 
 
 @dataclass
@@ -81,39 +87,64 @@ def prepare(song: DataFrame, album: DataFrame, artist: DataFrame) -> DataFrame:
     return FT.ml_train_test_split(FT.ml_fill_missing(frame))
 
 
+def _mllib_forest(spark: SparkSession, trees: list[growth.Tree], cuts: list[list[float]], num_features: int, n_album: int,
+                  mean: float, max_depth: int, seed: int) -> RandomForestRegressionModel:
+    """The grown trees as an MLlib model, by way of the format in which MLlib saves forests."""
+    path = run_folder(spark, "forest")
+    # The settings and names of the parts come from a forest of single leaves.
+    leaf = spark.createDataFrame([(Vectors.dense([0.0]), 0.0)], ["features", "label"])
+    RandomForestRegressor(numTrees=len(trees), maxDepth=max_depth, seed=seed, featureSubsetStrategy="all",
+                          subsamplingRate=1.0).fit(leaf).save(f"{path}/leaves")
+    about = json.loads(spark.read.text(f"{path}/leaves/metadata").first()[0]) | {"numFeatures": num_features}
+    spark.createDataFrame([(json.dumps(about),)], "value string").coalesce(1).write.text(f"{path}/grown/metadata")
+    spark.read.parquet(f"{path}/leaves/treesMetadata").write.parquet(f"{path}/grown/treesMetadata")
+
+    def split(feature: int, value: int) -> tuple:
+        if feature < len(cuts):
+            return feature, [cuts[feature][value]], -1
+        return (5 if feature == len(cuts) else 4 + n_album) + value, [0.5], -1
+
+    nodes = []
+    for k, t in enumerate(trees):
+        for i, (n, s, ss) in enumerate(t.sums):
+            average, inner = (s / n if n else mean), t.feature[i] >= 0
+            nodes.append((k, (i, average, max(ss / n - average * average, 0.0) if n else 0.0, [n, s, ss], int(n),
+                              *((t.gain[i], t.left[i], t.left[i] + 1, split(t.feature[i], t.value[i])) if inner
+                                else (-1.0, -1, -1, (-1, [], -1))))))
+    spark.createDataFrame(nodes, NODE).write.parquet(f"{path}/grown/data")
+    return RandomForestRegressionModel.load(f"{path}/grown")
+
+
 def fit(rows: DataFrame, max_depth: int = DEFAULT_MAX_DEPTH, num_trees: int = NUM_TREES,
         seed: int = SEED) -> PopularityModel:
     """Fit scaling, levels and the encoder on all rows, then the forest on train rows."""
+    spark = rows.sparkSession
+    work_root(spark)  # where checkpoints go
+    # Bounds, levels and trees all pass over the rows: a reliable checkpoint
+    # spares them the joins and survives executor loss.
+    rows = rows.checkpoint()
     derived = FT.ml_derive_features(rows)
     bounds = FT.ScaleBounds.fit(derived)
     scaled = FT.ml_minmax_scale(derived, bounds)
     album_levels = FT.name_levels(scaled, "album_name")
     artist_levels = FT.name_levels(scaled, "artist_name")
     n_album, n_artist = album_levels.count(), artist_levels.count()
-    sizes = _slots(_coded(_coded(scaled, album_levels, "album_name", "album"),
-                          artist_levels, "artist_name", "artist"), n_album, n_artist)
-    one_hot = OneHotEncoder(inputCols=["album_slot", "artist_slot"],
-                            outputCols=["album_vec", "artist_vec"], dropLast=True).fit(sizes)
+    # The encoder learns its sizes from the last slots.
+    last = spark.range(1).select(F.lit(0).alias("album_code"), F.lit(0).alias("artist_code"))
+    one_hot = OneHotEncoder(inputCols=["album_slot", "artist_slot"], outputCols=["album_vec", "artist_vec"],
+                            dropLast=True).fit(_slots(last, n_album, n_artist))
     assembler = VectorAssembler(inputCols=FT.NUMERIC_FEATURES + ["album_vec", "artist_vec"],
                                 outputCol="features")
     encoder = PipelineModel(stages=[one_hot, assembler])
     parts = PopularityModel(bounds, album_levels, artist_levels, n_album, n_artist, encoder,
                             None, 0.0, 0.0, 0)
-    # Materialise the encoded train rows once in the shared checkpoint folder:
-    # the forest passes over its input several times (split finding, binning),
-    # and a reliable checkpoint survives executor loss without replaying joins.
-    train = encode(parts, scaled).where(F.col("split") == "train") \
-        .select("song_id", "features", "label").checkpoint()
-    stats = train.agg(F.count(F.lit(1)).alias("n"), F.min("label").alias("lo"),
-                      F.max("label").alias("hi")).first()
-    # Every partition builds split statistics for every open node, so the
-    # partition count follows the row count instead of the shuffle setting.
-    train = train.repartition(max(1, -(-int(stats["n"]) // ROWS_PER_PARTITION)))
-    forest = RandomForestRegressor(
-        numTrees=num_trees, maxDepth=max_depth, seed=seed, featureSubsetStrategy="all",
-        subsamplingRate=1.0, maxMemoryInMB=1024,
-        featuresCol="features", labelCol="label").fit(train)
-    parts.forest = forest
+    train = _coded(_coded(scaled.where(F.col("split") == "train"), album_levels, "album_name", "album"),
+                   artist_levels, "artist_name", "artist").withColumn("label", F.col("popularity").cast("double"))
+    stats = rows.where(F.col("split") == "train").agg(
+        F.count(F.lit(1)).alias("n"), F.min("popularity").cast("double").alias("lo"),
+        F.max("popularity").cast("double").alias("hi"), F.avg("popularity").alias("mean")).first()
+    trees, cuts = growth.grow(train, FT.NUMERIC_FEATURES, ["album_code", "artist_code"], num_trees, max_depth, seed)
+    parts.forest = _mllib_forest(spark, trees, cuts, parts.num_features, n_album, stats["mean"], max_depth, seed)
     parts.label_min, parts.label_max, parts.train_rows = stats["lo"], stats["hi"], stats["n"]
     return parts
 
