@@ -52,6 +52,18 @@ def test_matches_duckdb_on_odd_rows(spark, data_root, case):
     oracle.assert_same(build(*_t(spark, folder)), oracle.duck(folder), sql)
 
 
+def test_large_frame_is_dealt_to_more_tasks(spark, data_root, monkeypatch):
+    folder = f"{data_root}/odd"
+    monkeypatch.setattr(FT, "ROWS_PER_TASK", tables.song(spark, folder).count() // 10)
+    frame = FT.ml_training_frame(*_t(spark, folder))
+    assert frame.rdd.getNumPartitions() > 8
+    oracle.assert_same(frame, oracle.duck(folder), FT.TRAINING_FRAME_SQL)
+    build, sql = CASES["one_hot"]
+    coded = build(*_t(spark, folder))
+    assert coded.rdd.getNumPartitions() > 8
+    oracle.assert_same(coded, oracle.duck(folder), sql)
+
+
 def test_estimates_within_bounds(spark, data_root):
     s, _, r = _t(spark, f"{data_root}/sf0.01")
     exact = {x.artist_name: x.song_count for x in V.artist_contributions(s, r).collect()}
