@@ -69,6 +69,13 @@ def test_scores_equal_plain_counts(spark, monkeypatch, block):
         assert row[5] == pytest.approx(want[k][5], abs=0.002 * row[1])
 
 
+def test_shards_follow_the_text(spark, monkeypatch):
+    monkeypatch.setattr(word_blocks, "SHARD_BYTES", 1000)
+    docs = spark.range(100).select(F.col("id").alias("doc_id"), F.repeat(F.lit("éa "), F.lit(500)).alias("text")).coalesce(1)
+    assert word_blocks.shards_for(docs.limit(1)) == 64
+    assert word_blocks.shards_for(docs) == 256  # of 200,000 bytes
+
+
 def test_tables_without_training_rows(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert lm.score(none, F.lit(False)).count() == 0

@@ -25,6 +25,8 @@ from tracklake.llm.common import Numbering, in_pieces, join_frames, split_frames
 #: Bytes of text in a block, and the shards that words and n-grams meet in.
 BLOCK_BYTES = 8 << 20
 MIN_SHARDS = 64
+#: Bytes of text whose words and n-grams meet in one shard, so a larger corpus has more shards, not larger ones.
+SHARD_BYTES = 16 << 20
 ROWS = "block string, shard int, data binary"
 
 
@@ -167,6 +169,12 @@ class Corpus:
     shards: int
 
 
+def shards_for(docs: DataFrame) -> int:
+    """How many shards the texts need, as a power of two."""
+    size = docs.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
+    return 1 << (max(MIN_SHARDS, docs.select("doc_id").rdd.getNumPartitions(), -(-size // SHARD_BYTES)) - 1).bit_length()
+
+
 def number_words(docs: DataFrame, cut: Callable[[bytes], list[bytes]], mark: bytes | None = None, least: int = 1) -> Corpus:
     """Number the words that occur ``least`` times or more in the texts that count.
 
@@ -175,8 +183,7 @@ def number_words(docs: DataFrame, cut: Callable[[bytes], list[bytes]], mark: byt
     a tab or line feed; the word ``mark`` only separates others: it has number 0 and
     is not counted.
     """
-    partitions = docs.select("doc_id").rdd.getNumPartitions()
-    shards = 1 << (max(MIN_SHARDS, partitions) - 1).bit_length()
+    shards = shards_for(docs)
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, number, block = TaskContext.get().partitionId(), 0, _Builder()
