@@ -53,3 +53,17 @@ def test_grown_trees_try_every_number_and_name(spark, scratch, monkeypatch):
         assert 800 < weight.sum() < 1000
         want = _plain_tree(x, drawn.label.to_numpy(), weight, 3)
         assert np.array(_grown(tree)) == pytest.approx(np.array(want))
+
+
+def test_cells_are_shuffled_once(spark, capsys):
+    cells = spark.range(1000).selectExpr("int(id % 4) tree", "int(id % 3) node", "int(id % 2) feature", "int(id % 9) value", "1D n", "2D s", "4D ss")
+    growth._best_splits(cells, 1).explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
+
+
+def test_rows_are_drawn_as_their_random_numbers_say():
+    draw = np.random.default_rng(2).integers(0, 2**64, 200_000, np.uint64)
+    share = np.bincount(growth._weights(draw, 5).astype(int), minlength=4)[:4] / len(draw)
+    assert share == pytest.approx(np.diff(growth.DRAWS[:4], prepend=0), abs=0.005)
+    rare = growth.DRAWN < 0
+    assert 0 < rare.sum() < 16  # the others need no search

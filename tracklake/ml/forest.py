@@ -18,7 +18,7 @@ from dataclasses import dataclass, field
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
-from pyspark.ml.linalg import Vectors
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, Window, SparkSession
 from pyspark.sql import functions as F
@@ -92,7 +92,7 @@ def _mllib_forest(spark: SparkSession, trees: list[growth.Tree], cuts: list[list
     """The grown trees as an MLlib model, by way of the format in which MLlib saves forests."""
     path = run_folder(spark, "forest")
     # The settings and names of the parts come from a forest of single leaves.
-    leaf = spark.createDataFrame([(Vectors.dense([0.0]), 0.0)], ["features", "label"])
+    leaf = spark.range(0, 1, 1, 1).select(array_to_vector(F.array(F.lit(0.0))).alias("features"), F.lit(0.0).alias("label"))
     RandomForestRegressor(numTrees=len(trees), maxDepth=max_depth, seed=seed, featureSubsetStrategy="all",
                           subsamplingRate=1.0).fit(leaf).save(f"{path}/leaves")
     about = json.loads(spark.read.text(f"{path}/leaves/metadata").first()[0]) | {"numFeatures": num_features}
@@ -111,7 +111,7 @@ def _mllib_forest(spark: SparkSession, trees: list[growth.Tree], cuts: list[list
             nodes.append((k, (i, average, max(ss / n - average * average, 0.0) if n else 0.0, [n, s, ss], int(n),
                               *((t.gain[i], t.left[i], t.left[i] + 1, split(t.feature[i], t.value[i])) if inner
                                 else (-1.0, -1, -1, (-1, [], -1))))))
-    spark.createDataFrame(nodes, NODE).write.parquet(f"{path}/grown/data")
+    spark.createDataFrame(nodes, NODE).coalesce(1).write.parquet(f"{path}/grown/data")
     return RandomForestRegressionModel.load(f"{path}/grown")
 
 

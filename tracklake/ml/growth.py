@@ -46,14 +46,18 @@ class Tree:
 
 def thresholds(rows: DataFrame, numbers: list[str]) -> list[list[float]]:
     """Where each number may be split: between all its values if they are few, else at quantiles."""
-    found = []
-    for c in numbers:
-        values = sorted(r[0] for r in rows.select(c).distinct().limit(MAX_BINS + 1).collect())
-        if len(values) <= MAX_BINS:
-            found.append([(a + b) / 2 for a, b in zip(values, values[1:])])
-        else:
-            found.append(sorted(set(rows.approxQuantile(c, [k / MAX_BINS for k in range(1, MAX_BINS)], 0.001))))
-    return found
+    values = rows.select(F.explode(F.array(*[F.struct(F.lit(k).alias("k"), F.col(c).cast("double").alias("v")) for k, c in enumerate(numbers)])).alias("x"))
+    first = Window.partitionBy("k").orderBy("v")
+    few = values.select("x.*").distinct().withColumn("at", F.row_number().over(first)).where(F.col("at") <= MAX_BINS + 1).collect()
+    found = [sorted(r.v for r in few if r.k == k) for k in range(len(numbers))]
+    many = [c for c, own in zip(numbers, found) if len(own) > MAX_BINS]
+    quantiles = dict(zip(many, rows.approxQuantile(many, [k / MAX_BINS for k in range(1, MAX_BINS)], 0.001))) if many else {}
+    return [sorted(set(quantiles[c])) if c in quantiles else [(a + b) / 2 for a, b in zip(own, own[1:])] for c, own in zip(numbers, found)]
+
+
+# How often a row is drawn, by the first 12 bits of its random number; -1 where these do not decide it.
+_CELLS = np.searchsorted(DRAWS, np.arange(4097) / 4096, side="right")
+DRAWN = np.where(_CELLS[:-1] == _CELLS[1:], _CELLS[:-1], -1).astype(np.int8)
 
 
 def _weights(draw: np.ndarray, tree: int) -> np.ndarray:
@@ -61,18 +65,17 @@ def _weights(draw: np.ndarray, tree: int) -> np.ndarray:
     z = draw + np.uint64((tree + 1) * 0x9E3779B97F4A7C15 % 2**64)
     z = (z ^ (z >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
     z = (z ^ (z >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return np.searchsorted(DRAWS, ((z ^ (z >> np.uint64(31))) >> np.uint64(11)) * 2.0**-53, side="right").astype(float)
+    z ^= z >> np.uint64(31)
+    drawn = DRAWN[z >> np.uint64(52)]
+    unsure = np.flatnonzero(drawn < 0)
+    drawn[unsure] = np.searchsorted(DRAWS, (z[unsure] >> np.uint64(11)) * 2.0**-53, side="right")
+    return drawn.astype(float)
 
 
 def _column(table: pa.Table, name: str) -> np.ndarray:
     return table.column(name).to_numpy()
 
 
-def _sum_groups(order: np.ndarray, starts: np.ndarray, weight: np.ndarray, label: np.ndarray) -> list[np.ndarray]:
-    w, y = weight[order], label[order]
-    return [np.add.reduceat(v, starts) for v in (w, w * y, w * y * y)]
-
-
 def _gain(n, s, right_n, right_s):
     """Variance that a split takes away, with the sums of the node and of its right side."""
     left_n = n - right_n
@@ -81,14 +84,18 @@ def _gain(n, s, right_n, right_s):
         return np.where((left_n > 0) & (right_n > 0), left_n * right_n / (n * n) * apart * apart, 0.0)
 
 
-def _name_cells(node, code, weight, label, sums, ends):
-    """Sums by node and name: of the names in ``ends``, and of the best other name per node."""
-    order = np.argsort(node * (code.max() + 1) + code)
+def _name_cells(node, code, sums, parts, ends):
+    """Sums by node and name: of the names in ``ends``, and of the best other name per node.
+
+    The rows are in order of their codes, ``parts`` are what is summed.
+    """
+    order = np.argsort(node.astype(np.uint16) if len(sums) <= 1 << 16 else node, kind="stable")
     node, code = node[order], code[order]
-    starts = np.flatnonzero(np.r_[True, (node[1:] != node[:-1]) | (code[1:] != code[:-1])])
-    n, s, ss = _sum_groups(order, starts, weight, label)
+    new = np.r_[True, (node[1:] != node[:-1]) | (code[1:] != code[:-1])]
+    starts, name = np.flatnonzero(new), np.cumsum(new) - 1
+    n, s, ss = (np.bincount(name, v.take(order)) for v in parts)
     node, code = node[starts], code[starts]
-    shared = np.isin(code, ends)
+    shared = (code == ends[0]) | (code == ends[1])
     gain = np.where(shared, -1.0, _gain(sums[node, 0], sums[node, 1], n, s))
     nodes = np.flatnonzero(np.r_[True, node[1:] != node[:-1]])
     top = np.repeat(np.maximum.reduceat(gain, nodes), np.diff(np.r_[nodes, len(node)]))
@@ -98,17 +105,31 @@ def _name_cells(node, code, weight, label, sums, ends):
     return node[kept], code[kept], n[kept], s[kept], ss[kept]
 
 
-def _number_cells(node, bins, weight, label, nodes):
+def _number_cells(node, bins, parts, nodes):
     """Sums by node and bin of one number."""
     key = node * MAX_BINS + bins
-    n, s, ss = (np.bincount(key, v, nodes * MAX_BINS) for v in (weight, weight * label, weight * label * label))
+    n, s, ss = (np.bincount(key, v, nodes * MAX_BINS) for v in parts)
     kept = np.flatnonzero(n)
     return kept // MAX_BINS, kept % MAX_BINS, n[kept], s[kept], ss[kept]
 
 
-def _level_cells(trees, numbers, names, cuts, sorted_by, with_numbers):
-    """A function for ``mapInArrow``: sums of the open nodes' rows by bin and by name."""
-    tables = [(np.array(t.feature), np.array(t.value), np.array(t.left), np.array(t.sums), t.first_open) for t in trees]
+def _steps(tree: Tree, numbers: int) -> tuple[np.ndarray, ...]:
+    """Where each node leads: right if the row's ``feature`` is at least ``first`` and at most ``span`` more, else left.
+
+    Rows stay in a node without a split.
+    """
+    feature, value, left = np.array(tree.feature), np.array(tree.value), np.array(tree.left)
+    number, inner = feature < numbers, feature >= 0
+    first = np.where(inner, value + number, 1 << 40)
+    return np.maximum(feature, 0), first, np.where(number & inner, 1 << 30, 0), np.where(inner, left, np.arange(len(feature)))
+
+
+def _level_cells(trees, numbers, names, cuts, sorted_by, with_numbers, level):
+    """A function for ``mapInArrow``: sums of the open nodes' rows by bin and by name.
+
+    The open nodes are ``level`` splits below the roots.
+    """
+    tables = [(_steps(t, len(numbers)), np.array(t.sums), t.first_open) for t in trees]
     own = len(numbers) + names.index(sorted_by)
 
     def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -116,33 +137,33 @@ def _level_cells(trees, numbers, names, cuts, sorted_by, with_numbers):
         if not sum(b.num_rows for b in batches):
             return
         rows = pa.Table.from_batches(batches)
+        rows = rows.take(np.argsort(_column(rows, sorted_by), kind="stable"))
         x = np.stack([np.searchsorted(cut, _column(rows, c)) for c, cut in zip(numbers, cuts)]
                      + [_column(rows, c) for c in names]).astype(np.int64)
-        label, draw, ends = _column(rows, "label"), _column(rows, "draw").view(np.uint64), [x[own].min(), x[own].max()]
-        for tree, (feature, value, left, sums, first_open) in enumerate(tables):
+        flat, size = x.ravel(), x.shape[1]
+        label, draw, ends = _column(rows, "label"), _column(rows, "draw").view(np.uint64), (x[own][0], x[own][-1])
+        for tree, ((feature, first, span, left), sums, first_open) in enumerate(tables):
             if first_open == len(feature):
                 continue
-            weight = _weights(draw, tree)
-            row = np.flatnonzero(weight)
+            weight, start = _weights(draw, tree), feature * size
+            row = np.flatnonzero(weight > 0)
             node = np.zeros(len(row), np.int64)
-            while True:
-                going = feature[node] >= 0
-                row, node = row[going | (node >= first_open)], node[going | (node >= first_open)]
-                if not going.any():
-                    break
-                # Open nodes are all on one level, so these rows are all above it.
-                f = feature[node]
-                at, cut = x[f, row], value[node]
-                node = left[node] + np.where(f < len(numbers), at > cut, at == cut)
-            node -= first_open
+            for _ in range(level):
+                # All places are valid; without a check for that, taking them is twice as fast.
+                past = flat.take(start.take(node, mode="clip") + row, mode="clip") - first.take(node, mode="clip")
+                node = left.take(node, mode="clip") + ((past >= 0) & (past <= span.take(node, mode="clip")))
+            going = np.flatnonzero(node >= first_open)
+            row, node = row[going], node[going] - first_open
             if not len(row):
                 continue
             w, y, found = weight[row], label[row], []
+            parts = w, w * y, w * y * y
             if with_numbers:
-                found += [(f, *_number_cells(node, x[f][row], w, y, len(feature) - first_open)) for f in range(len(numbers))]
-            named = x[own][row] > 0  # the first name has no indicator
-            if named.any():
-                found.append((own, *_name_cells(node[named], x[own][row][named], w[named], y[named], sums[first_open:], ends)))
+                found += [(f, *_number_cells(node, x[f][row], parts, len(feature) - first_open)) for f in range(len(numbers))]
+            code = x[own][row]
+            named = np.searchsorted(code, 0, side="right")  # the first name has no indicator
+            if named < len(code):
+                found.append((own, *_name_cells(node[named:], code[named:], sums[first_open:], [v[named:] for v in parts], ends)))
             if found:
                 columns = [np.concatenate([np.full(len(c[1]), c[0]) for c in found])] \
                     + [np.concatenate([c[k] for c in found]) for k in range(1, 6)]
@@ -168,7 +189,8 @@ def _best_splits(cells: DataFrame, numbers: int) -> DataFrame:
     """The split of each node that takes most variance away, with the sums of its right side."""
     node, upto = Window.partitionBy("tree", "node"), Window.partitionBy("tree", "node", "feature").orderBy("value")
     is_number = F.col("feature") < numbers
-    added = cells.groupBy("tree", "node", "feature", "value").agg(*[F.sum(c).alias(c) for c in SUMS])
+    # Dealt by node once, the cells need no other shuffle.
+    added = cells.repartition("tree", "node").groupBy("tree", "node", "feature", "value").agg(*[F.sum(c).alias(c) for c in SUMS])
     # Every row of a node has a bin of the first number, so these sums are the node's.
     whole = added.withColumns({f"all_{c}": F.sum(F.when(F.col("feature") == 0, F.col(c))).over(node) for c in SUMS})
     sides = whole.withColumns({f"right_{c}": F.when(is_number, F.col(f"all_{c}") - F.sum(c).over(upto)).otherwise(F.col(c)) for c in SUMS})
@@ -197,12 +219,12 @@ def grow(rows: DataFrame, numbers: list[str], names: list[str], num_trees: int,
     roots = rows.mapInArrow(_root_sums(num_trees), "tree int, n double, s double, ss double") \
         .groupBy("tree").agg(*[F.sum(c).alias(c) for c in SUMS]).orderBy("tree").collect()
     trees = [Tree((r.n, r.s, r.ss)) for r in roots]
-    for _ in range(max_depth):
+    for level in range(max_depth):
         cells = None
         for k, c in enumerate(names):
-            part = by_name[c].mapInArrow(_level_cells(trees, numbers, names, cuts, c, k == 0), CELL)
+            part = by_name[c].mapInArrow(_level_cells(trees, numbers, names, cuts, c, k == 0, level), CELL)
             cells = part if cells is None else cells.unionByName(part)
-        splits = _best_splits(cells, len(numbers)).orderBy("tree", "node").collect()
+        splits = sorted(_best_splits(cells, len(numbers)).collect(), key=lambda r: (r.tree, r.node))
         for t in trees:
             t.first_open = len(t.feature)
         for r in splits:
