@@ -64,6 +64,16 @@ def test_large_frame_is_dealt_to_more_tasks(spark, data_root, monkeypatch):
     oracle.assert_same(coded, oracle.duck(folder), sql)
 
 
+def test_rows_per_task_do_not_depend_on_shuffle_partitions(spark, data_root, monkeypatch):
+    monkeypatch.setattr(FT, "ROWS_PER_TASK", tables.song(spark, f"{data_root}/odd").count() // 20)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    try:
+        assert FT.ml_training_frame(*_t(spark, f"{data_root}/odd")).rdd.getNumPartitions() >= 20
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
 def test_estimates_within_bounds(spark, data_root):
     s, _, r = _t(spark, f"{data_root}/sf0.01")
     exact = {x.artist_name: x.song_count for x in V.artist_contributions(s, r).collect()}

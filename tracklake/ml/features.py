@@ -30,9 +30,14 @@ NAME_SHARES = 16
 
 
 def _parts(rows: DataFrame) -> int:
-    """Tasks for these rows if they are too many for the session's shuffle partitions, else 0."""
-    parts = -(-rows.count() // ROWS_PER_TASK)
-    return parts if parts > int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) else 0
+    """Tasks for these rows if Spark's own dealing can give a task too many of them, else 0.
+
+    However many shuffle partitions a session has, Spark merges them by their compressed
+    size, down to one for each core.
+    """
+    spark, parts = rows.sparkSession, -(-rows.count() // ROWS_PER_TASK)
+    fewest = min(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return parts if parts > fewest else 0
 
 
 def _shares(levels: DataFrame) -> DataFrame:
@@ -52,9 +57,9 @@ def _dealt(rows: DataFrame, parts: int, *keys: str) -> DataFrame:
 def ml_training_frame(song: DataFrame, album: DataFrame, artist: DataFrame) -> DataFrame:
     """Distinct nine-column rows of song x album x artist with ``copies`` in the bag.
 
-    Tables too large for the session's shuffle partitions are dealt to more of them,
-    so the memory of a task does not grow with the tables.  An artist with a large
-    share of the songs is then joined in ``NAME_SHARES`` tasks.
+    Large tables are dealt to a number of tasks that follows their rows, so the memory
+    of a task does not grow with the tables.  An artist with a large share of the
+    songs is then joined in ``NAME_SHARES`` tasks.
     """
     parts = _parts(song)
     song_columns = ["song_id", "song_name", "duration_ms", "popularity", "song_added", "album_id", "artist_id"]
@@ -69,7 +74,7 @@ def ml_training_frame(song: DataFrame, album: DataFrame, artist: DataFrame) -> D
     if parts:
         by_artist.append("share")
         s, r = s.withColumn("share", _share("song_id", "song_name", "duration_ms", "popularity", "song_added")), _shares(r)
-    joined = _dealt(_dealt(s, parts, "album_id").join(a, "album_id"), parts, *by_artist).join(_dealt(r, parts, *by_artist), by_artist)
+    joined = _dealt(_dealt(s, parts, "album_id").join(_dealt(a, parts, "album_id"), "album_id"), parts, *by_artist).join(_dealt(r, parts, *by_artist), by_artist)
     return (_dealt(joined.select(*FRAME_COLUMNS, "cs", "ca", "cr"), parts, *FRAME_COLUMNS).groupBy(*FRAME_COLUMNS)
             .agg(F.sum(F.col("cs") * F.col("ca") * F.col("cr")).cast("bigint").alias("copies")))
 
