@@ -121,6 +121,12 @@ def test_names_are_numbered_in_order(spark):
     assert {r.level: r.code for r in FT.name_levels(rows, "name").collect()} == _plain_levels(set(names))
 
 
+def test_reports_do_not_join_the_training_rows_again(spark, data_root, capsys):
+    _, rows = POP.train(*_t(spark, f"{data_root}/sf0.001"), max_depth=1)
+    rows.explain()
+    assert "Join" not in capsys.readouterr().out
+
+
 def test_changed_tables_get_a_new_model(spark, data_root, scratch):
     for name, df in tables.warehouse(spark, f"{data_root}/sf0.001").items():
         df.write.parquet(f"{scratch}/{name}.parquet")

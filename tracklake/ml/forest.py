@@ -16,6 +16,7 @@ from __future__ import annotations
 import json
 from dataclasses import dataclass, field
 
+import pyarrow as pa
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import array_to_vector
@@ -30,7 +31,7 @@ from tracklake.session import run_folder, work_root
 NUM_TREES = 100
 SEED = 42
 DEFAULT_MAX_DEPTH = 10
-NODE = """treeID int, nodeData struct<id: int, prediction: double, impurity: double, impurityStats: array<double>,
+NODE = """struct<id: int, prediction: double, impurity: double, impurityStats: array<double>,
 rawCount: bigint, gain: double, leftChild: int, rightChild: int,
 split: struct<featureIndex: int, leftCategoriesOrThreshold: array<double>, numCategories: int>>"""
 
@@ -96,33 +97,37 @@ def _mllib_forest(spark: SparkSession, trees: list[growth.Tree], cuts: list[list
     RandomForestRegressor(numTrees=len(trees), maxDepth=max_depth, seed=seed, featureSubsetStrategy="all",
                           subsamplingRate=1.0).fit(leaf).save(f"{path}/leaves")
     about = json.loads(spark.read.text(f"{path}/leaves/metadata").first()[0]) | {"numFeatures": num_features}
-    spark.createDataFrame([(json.dumps(about),)], "value string").coalesce(1).write.text(f"{path}/grown/metadata")
+    spark.range(0, 1, 1, 1).select(F.lit(json.dumps(about)).alias("value")).write.text(f"{path}/grown/metadata")
     spark.read.parquet(f"{path}/leaves/treesMetadata").write.parquet(f"{path}/grown/treesMetadata")
 
-    def split(feature: int, value: int) -> tuple:
+    def split(feature: int, value: int) -> tuple[int, float | None]:
         if feature < len(cuts):
-            return feature, [cuts[feature][value]], -1
-        return (5 if feature == len(cuts) else 4 + n_album) + value, [0.5], -1
-
-    nodes = []
-    for k, t in enumerate(trees):
-        for i, (n, s, ss) in enumerate(t.sums):
-            average, inner = (s / n if n else mean), t.feature[i] >= 0
-            nodes.append((k, (i, average, max(ss / n - average * average, 0.0) if n else 0.0, [n, s, ss], int(n),
-                              *((t.gain[i], t.left[i], t.left[i] + 1, split(t.feature[i], t.value[i])) if inner
-                                else (-1.0, -1, -1, (-1, [], -1))))))
-    spark.createDataFrame(nodes, NODE).coalesce(1).write.parquet(f"{path}/grown/data")
+            return feature, cuts[feature][value] if feature >= 0 else None
+        return (5 if feature == len(cuts) else 4 + n_album) + value, 0.5
+
+    nodes = [(k, i, *sums, gain, left, *split(feature, value)) for k, t in enumerate(trees)
+             for i, (sums, gain, left, feature, value) in enumerate(zip(t.sums, t.gain, t.left, t.feature, t.value))]
+    columns = ["treeID", "id", "n", "s", "ss", "gain", "left", "feature", "threshold"]
+    # As an Arrow table the nodes pass through no Python worker.
+    flat = spark.createDataFrame(pa.table({c: pa.array(x, pa.float64() if c in ("n", "s", "ss", "gain", "threshold") else pa.int32())
+                                           for c, x in zip(columns, zip(*nodes))}))
+    average, inner = F.when(F.col("n") != 0, F.try_divide("s", "n")).otherwise(F.lit(mean)), F.col("feature") >= 0
+    impurity = F.when(F.col("n") != 0, F.greatest(F.try_divide("ss", "n") - average * average, F.lit(0.0))).otherwise(F.lit(0.0))
+    node = F.struct("id", average, impurity, F.array("n", "s", "ss"), F.col("n").cast("bigint"), F.when(inner, F.col("gain")).otherwise(-1.0),
+                    F.when(inner, F.col("left")).otherwise(-1), F.when(inner, F.col("left") + 1).otherwise(-1),
+                    F.struct("feature", F.when(inner, F.array("threshold")).otherwise(F.array().cast("array<double>")), F.lit(-1)))
+    flat.coalesce(1).select("treeID", node.cast(NODE).alias("nodeData")).write.parquet(f"{path}/grown/data")
     return RandomForestRegressionModel.load(f"{path}/grown")
 
 
 def fit(rows: DataFrame, max_depth: int = DEFAULT_MAX_DEPTH, num_trees: int = NUM_TREES,
         seed: int = SEED) -> PopularityModel:
-    """Fit scaling, levels and the encoder on all rows, then the forest on train rows."""
+    """Fit scaling, levels and the encoder on all rows, then the forest on train rows.
+
+    This passes over ``rows`` several times, so they are best stored before.
+    """
     spark = rows.sparkSession
     work_root(spark)  # where checkpoints go
-    # Bounds, levels and trees all pass over the rows: a reliable checkpoint
-    # spares them the joins and survives executor loss.
-    rows = rows.checkpoint()
     derived = FT.ml_derive_features(rows)
     bounds = FT.ScaleBounds.fit(derived)
     scaled = FT.ml_minmax_scale(derived, bounds)
@@ -208,7 +213,7 @@ def save(model: PopularityModel, path: str) -> None:
     meta = {"bounds": model.bounds.bounds, "n_album": model.n_album, "n_artist": model.n_artist,
             "label_min": model.label_min, "label_max": model.label_max,
             "train_rows": model.train_rows}
-    spark.createDataFrame([(json.dumps(meta),)], "meta string") \
+    spark.range(0, 1, 1, 1).select(F.lit(json.dumps(meta)).alias("meta")) \
         .write.mode("overwrite").text(f"{path}/meta")
 
 

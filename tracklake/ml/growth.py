@@ -216,7 +216,7 @@ def grow(rows: DataFrame, numbers: list[str], names: list[str], num_trees: int,
     parts = max(-(-count // ROWS_PER_PARTITION), min(cores, -(-count // MIN_ROWS_PER_PARTITION)), 1)
     cuts = thresholds(rows, numbers)
     by_name = {c: rows.repartitionByRange(parts, c, "draw").checkpoint() for c in names}
-    roots = rows.mapInArrow(_root_sums(num_trees), "tree int, n double, s double, ss double") \
+    roots = by_name[names[0]].mapInArrow(_root_sums(num_trees), "tree int, n double, s double, ss double") \
         .groupBy("tree").agg(*[F.sum(c).alias(c) for c in SUMS]).orderBy("tree").collect()
     trees = [Tree((r.n, r.s, r.ss)) for r in roots]
     for level in range(max_depth):

@@ -17,6 +17,7 @@ from tracklake.functions.dates import parse_added_at, parse_release_date, utc_da
 from tracklake.ml import features as FT
 from tracklake.ml import forest as RF
 from tracklake.operators.normalize import parsed_items
+from tracklake.session import work_root
 from tracklake.sources.files import create_marker, data_files, exists, read_marker
 
 
@@ -37,6 +38,10 @@ def train(song: DataFrame, album: DataFrame, artist: DataFrame, max_depth: int =
     entry = f"{registry}/_models/{version}-depth-{max_depth}"
     if registry and exists(spark, entry):
         return RF.load(spark, read_marker(spark, entry)), rows
+    # The fit and the reports all pass over the rows: a reliable checkpoint spares
+    # them the joins and survives executor loss.
+    work_root(spark)
+    rows = rows.checkpoint()
     model = RF.fit(rows, max_depth=max_depth)
     if registry:
         path = f"{registry}/{uuid.uuid4().hex}"
