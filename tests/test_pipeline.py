@@ -174,6 +174,16 @@ def test_newest_document_of_a_snapshot_wins(spark, scratch):
     assert _sorted(found) == [("list 0", 0, 2, 2), ("list 1", 1, 0, 0)]
 
 
+def test_many_files_take_few_calls_each(spark, scratch, monkeypatch):
+    lines = spark.range(400).selectExpr("concat('folder/', id % 200, '.csv') name", "string(id) line", "id")
+    client, calls = spark.sparkContext._gateway._gateway_client, []
+    send = type(client).send_command
+    monkeypatch.setattr(type(client), "send_command", lambda self, command, *a, **k: calls.append(command[:1]) or send(self, command, *a, **k))
+    assert len(files.write_named_files(lines, "name", "line", "id", scratch)) == 200
+    assert calls.count("c") < 200 * 5
+    assert sorted(r.value for r in spark.read.text(f"{scratch}/folder").collect()) == sorted(map(str, range(400)))
+
+
 def test_batch_and_stream_loads_share_tables(spark, scratch):
     # Made-up staged files: a header-only one, a line break in a name, a long padded field.
     head = ",".join(schemas.STAGED_HEADERS["artist"])
