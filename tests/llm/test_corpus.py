@@ -46,6 +46,16 @@ def test_byte_bpe_equals_the_library_and_decodes_back(docs):
         assert bytes(got[k].decoded) == (text or "").encode()
 
 
+def test_byte_bpe_decodes_where_it_puts_documents_together(docs, capsys):
+    """A second Python worker for each task would take its memory on top."""
+    ranks = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    many = docs.selectExpr("*", "explode(sequence(0, 9)) AS n").selectExpr("doc_id + 100 * n AS doc_id", "text").coalesce(1)
+    together = byte_bpe.encode(many, ranks, decoded=True)
+    assert {r.doc_id: bytes(r.decoded) for r in together.collect()} == {100 * n + k: (text or "").encode() for k, text, _ in texts() for n in range(10)}
+    byte_bpe.round_trip(docs).explain()
+    assert capsys.readouterr().out.count("MapInArrow") == 1  # the one that cuts the texts
+
+
 @pytest.mark.parametrize("bits", [False, True])
 def test_token_files_round_trip(spark, docs, scratch, bits):
     from tokenizers import Tokenizer

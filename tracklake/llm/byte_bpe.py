@@ -33,6 +33,10 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 #: Bytes of text in a block; what one task holds of it stays in proportion.
 BLOCK_BYTES = 8 << 20
 MIN_BUCKETS = 64
+#: Documents of a block that are put together in one go.
+DOCUMENTS_AT_ONCE = 256
+#: Ids whose bytes are looked up in one go.
+IDS_AT_ONCE = 1 << 16
 DOCUMENTS = -1
 
 _CUT = regex.compile(PATTERN)
@@ -66,7 +70,7 @@ class TextCutter:
                 first, *rest = text.split(" ")
                 split.append([first, *[" " + piece for piece in rest]])
         picks = self.pieces.of([piece for pieces in split for piece in pieces])
-        new = [_CUT.findall(piece) for piece in list(self.pieces)[len(self.of_piece.lengths):]]
+        new = [_CUT.findall(piece) for piece in self.pieces.since(len(self.of_piece.lengths))]
         self.of_piece.add_flat(self.words.of([word for words in new for word in words]).astype(np.uint32),
                                np.array([len(words) for words in new], np.int64))
         ends = np.concatenate(([0], np.cumsum(self.of_piece.lengths[picks])))
@@ -126,14 +130,39 @@ def own_encoding(ranks: dict[bytes, int]) -> tiktoken.Encoding:
     return _ENCODINGS[id(ranks)]
 
 
-def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
+class TokenTable:
+    """The bytes of each token end to end, to look up many ids at once."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self.lengths = np.zeros(max(ranks.values(), default=-1) + 1, np.int64)
+        for token, rank in ranks.items():
+            self.lengths[rank] = len(token)
+        self.starts = np.cumsum(self.lengths) - self.lengths
+        self.octets = np.frombuffer(b"".join(sorted(ranks, key=ranks.get)), np.uint8)
+
+    def texts(self, lists: pa.ListArray) -> pa.Array:
+        """What each list of ids stands for."""
+        offsets = lists.offsets.to_numpy()
+        ids = lists.values.to_numpy(zero_copy_only=False)[offsets[0] : offsets[-1]].astype(np.uint32)
+        lengths = self.lengths[ids]
+        if not lengths.all():
+            raise KeyError(f"no token has the id {ids[lengths == 0][0]}")
+        whole = b"".join(gather_runs(self.octets, self.starts, self.lengths, ids[k : k + IDS_AT_ONCE]).tobytes()
+                         for k in range(0, len(ids), IDS_AT_ONCE))
+        ends = np.concatenate(([0], np.cumsum(lengths)))[offsets - offsets[0]].tolist()
+        return pa.array([whole[a:b] for a, b in zip(ends, ends[1:])], pa.binary())
+
+
+def encode(docs: DataFrame, ranks: dict[bytes, int], decoded: bool = False) -> DataFrame:
     """``doc_id, ids``: the token ids of each row's whole text.
 
     A null text is an empty one and has no ids; repeated rows give repeated
     results; an empty table gives no rows.  Text that looks like a special token
-    is ordinary text.
+    is ordinary text.  With ``decoded`` the ids are decoded as by :func:`decode`, by
+    the Python worker that put them together, so that a task needs no second one.
     """
     sent = docs.sparkSession.sparkContext.broadcast(ranks)
+    tokens = docs.sparkSession.sparkContext.broadcast(TokenTable(ranks)) if decoded else None
     partitions = docs.select("doc_id").rdd.getNumPartitions()
     # A block's documents pass through the first shuffle as a bucket of their own.
     alone = F.when(F.col("bucket") == DOCUMENTS, -1 - F.pmod(F.hash("block"), F.lit(1 << 20))).otherwise(F.col("bucket"))
@@ -159,35 +188,36 @@ def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
                               pack_numbers(np.fromiter((i for x in found for i in x), np.uint32))]))
         return table.set_column(table.column_names.index("data"), "data", pa.array(out, pa.binary()))
 
-    def assemble(table: pa.Table) -> pa.Table:
-        """Put a block's documents together from the ids of its words."""
+    def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Put a block's documents together from the ids of its words, a few at a time."""
         places, lengths, values = [], [], []
-        for bucket, data in zip(table.column("bucket").to_pylist(), table.column("data")):
-            frames = split_frames(data.as_py())
-            if bucket < 0:
-                ids, counts, flat = json.loads(zstandard.decompress(frames[0])), unpack_numbers(frames[1]), unpack_numbers(frames[2])
-            else:
-                for part, frame in zip((places, lengths, values), frames):
-                    part.append(unpack_numbers(frame))
-                places[-1] = np.cumsum(places[-1], dtype=np.int64)
-        if not places:
-            return _lists(ids, np.zeros(len(ids) + 1, np.int64), np.zeros(0, np.uint32))
-        length = np.concatenate(lengths).astype(np.int64)
-        where = np.concatenate(places)
+        for batch in batches:
+            for bucket, data in zip(batch.column("bucket").to_pylist(), batch.column("data")):
+                frames = split_frames(data.as_py())
+                if bucket < 0:
+                    ids, counts, flat = json.loads(zstandard.decompress(frames[0])), unpack_numbers(frames[1]), unpack_numbers(frames[2])
+                else:
+                    for part, frame in zip((places, lengths, values), frames):
+                        part.append(unpack_numbers(frame))
+                    places[-1] = np.cumsum(places[-1], dtype=np.int64)
+        none = [np.zeros(0, np.uint32)]
+        length, where, known = (np.concatenate(x or none).astype(np.int64, copy=False) for x in (lengths, places, values))
+        del places, lengths, values
         first, size = np.empty(len(where), np.int64), np.empty(len(where), np.int64)
         first[where], size[where] = np.cumsum(length) - length, length
-        sizes = run_sums(size[flat], counts)
-        known, at, made = np.concatenate(values), np.concatenate(([0], np.cumsum(counts, dtype=np.int64))), []
-        for k in range(0, len(ids), 64):  # a few documents at a time, to hold their places only
-            made.append(gather_runs(known, first, size, flat[at[k] : at[min(k + 64, len(ids))]]))
-        return _lists(ids, np.concatenate(([0], np.cumsum(sizes))), np.concatenate(made))
-
-    def _lists(ids: list, ends: np.ndarray, values: np.ndarray) -> pa.Table:
-        lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values.astype(np.int32)))
-        return pa.table({"doc_id": pa.array(ids, pa.int64()), "ids": lists})
+        at = np.concatenate(([0], np.cumsum(counts, dtype=np.int64)))
+        for k in range(0, len(ids), DOCUMENTS_AT_ONCE):
+            end = min(k + DOCUMENTS_AT_ONCE, len(ids))
+            words = flat[at[k] : at[end]]
+            ends = np.concatenate(([0], np.cumsum(run_sums(size[words], counts[k:end]))))
+            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(gather_runs(known, first, size, words).astype(np.int32)))
+            columns = {"doc_id": pa.array(ids[k:end], pa.int64()), "ids": lists}
+            if decoded:
+                columns["decoded"] = tokens.value.texts(lists)
+            yield pa.RecordBatch.from_pydict(columns)
 
     met = blocks.groupBy("bucket").applyInArrow(meet, "block string, bucket int, data binary")
-    return met.groupBy("block").applyInArrow(assemble, "doc_id long, ids array<int>")
+    return met.groupBy("block").applyInArrow(assemble, "doc_id long, ids array<int>" + (", decoded binary" if decoded else ""))
 
 
 def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
@@ -195,15 +225,11 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
 
     The table is sent to every executor; it is as large as the vocabulary, not the corpus.
     """
-    tokens = encoded.sparkSession.sparkContext.broadcast({rank: token for token, rank in ranks.items()})
+    tokens = encoded.sparkSession.sparkContext.broadcast(TokenTable(ranks))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = tokens.value
         for batch in batches:
-            column = batch.column("ids")
-            offsets, values = column.offsets.to_numpy(), column.values.to_numpy(zero_copy_only=False)
-            texts = [b"".join([table[i] for i in values[a:b].tolist()]) for a, b in zip(offsets, offsets[1:])]
-            yield batch.append_column("decoded", pa.array(texts, pa.binary()))
+            yield batch.append_column("decoded", tokens.value.texts(batch.column("ids")))
 
     return encoded.mapInArrow(run, StructType([*encoded.schema, StructField("decoded", BinaryType())]))
 
@@ -218,7 +244,7 @@ def with_digests(decoded: DataFrame) -> DataFrame:
 def round_trip(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
     """Encode and decode ``docs`` with the many-language ranks, and describe both results."""
     ranks = read_ranks(os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
-    return with_digests(decode(encode(docs, ranks), ranks))
+    return with_digests(encode(docs, ranks, decoded=True))
 
 
 def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
