@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from threading import Barrier
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tracklake.ml import growth
+from tracklake.session import together
 
 
 def _plain_tree(x, label, weight, depth):
@@ -67,3 +70,15 @@ def test_rows_are_drawn_as_their_random_numbers_say():
     assert share == pytest.approx(np.diff(growth.DRAWS[:4], prepend=0), abs=0.005)
     rare = growth.DRAWN < 0
     assert 0 < rare.sum() < 16  # the others need no search
+
+
+def test_jobs_run_side_by_side_with_results_in_order(spark):
+    both = Barrier(2, timeout=60)  # passed only while both jobs run
+
+    def job(n):
+        both.wait()
+        return spark.range(n).count()
+
+    assert together(spark, lambda: job(3), lambda: job(5)) == [3, 5]
+    with pytest.raises(ZeroDivisionError):
+        together(spark, lambda: 1, lambda: 1 // 0)

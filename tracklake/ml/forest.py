@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from tracklake.ml import features as FT
 from tracklake.ml import growth
-from tracklake.session import run_folder, work_root
+from tracklake.session import run_folder, together, work_root
 
 NUM_TREES = 100
 SEED = 42
@@ -88,14 +88,19 @@ def prepare(song: DataFrame, album: DataFrame, artist: DataFrame) -> DataFrame:
     return FT.ml_train_test_split(FT.ml_fill_missing(frame))
 
 
-def _mllib_forest(spark: SparkSession, trees: list[growth.Tree], cuts: list[list[float]], num_features: int, n_album: int,
-                  mean: float, max_depth: int, seed: int) -> RandomForestRegressionModel:
-    """The grown trees as an MLlib model, by way of the format in which MLlib saves forests."""
-    path = run_folder(spark, "forest")
-    # The settings and names of the parts come from a forest of single leaves.
+def _leaves(spark: SparkSession, path: str, num_trees: int, max_depth: int, seed: int) -> None:
+    """Save a forest of single leaves, from which a grown one takes its settings and the names of its parts."""
     leaf = spark.range(0, 1, 1, 1).select(array_to_vector(F.array(F.lit(0.0))).alias("features"), F.lit(0.0).alias("label"))
-    RandomForestRegressor(numTrees=len(trees), maxDepth=max_depth, seed=seed, featureSubsetStrategy="all",
+    RandomForestRegressor(numTrees=num_trees, maxDepth=max_depth, seed=seed, featureSubsetStrategy="all",
                           subsamplingRate=1.0).fit(leaf).save(f"{path}/leaves")
+
+
+def _mllib_forest(spark: SparkSession, path: str, trees: list[growth.Tree], cuts: list[list[float]], num_features: int, n_album: int,
+                  mean: float) -> RandomForestRegressionModel:
+    """The grown trees as an MLlib model, by way of the format in which MLlib saves forests.
+
+    ``path`` holds the saved forest of :func:`_leaves`.
+    """
     about = json.loads(spark.read.text(f"{path}/leaves/metadata").first()[0]) | {"numFeatures": num_features}
     spark.range(0, 1, 1, 1).select(F.lit(json.dumps(about)).alias("value")).write.text(f"{path}/grown/metadata")
     spark.read.parquet(f"{path}/leaves/treesMetadata").write.parquet(f"{path}/grown/treesMetadata")
@@ -131,9 +136,17 @@ def fit(rows: DataFrame, max_depth: int = DEFAULT_MAX_DEPTH, num_trees: int = NU
     derived = FT.ml_derive_features(rows)
     bounds = FT.ScaleBounds.fit(derived)
     scaled = FT.ml_minmax_scale(derived, bounds)
-    album_levels = FT.name_levels(scaled, "album_name")
-    artist_levels = FT.name_levels(scaled, "artist_name")
-    n_album, n_artist = album_levels.count(), artist_levels.count()
+    stats, path = rows.where(F.col("split") == "train").agg(
+        F.count(F.lit(1)).alias("n"), F.min("popularity").cast("double").alias("lo"),
+        F.max("popularity").cast("double").alias("hi"), F.avg("popularity").alias("mean")), run_folder(spark, "forest")
+
+    def levels(name: str) -> tuple[DataFrame, int]:
+        found = FT.name_levels(scaled, name)
+        return found, found.count()
+
+    # None of these short jobs needs another's result, so they run side by side.
+    (album_levels, n_album), (artist_levels, n_artist), stats, _ = together(
+        spark, lambda: levels("album_name"), lambda: levels("artist_name"), stats.first, lambda: _leaves(spark, path, num_trees, max_depth, seed))
     # The encoder learns its sizes from the last slots.
     last = spark.range(1).select(F.lit(0).alias("album_code"), F.lit(0).alias("artist_code"))
     one_hot = OneHotEncoder(inputCols=["album_slot", "artist_slot"], outputCols=["album_vec", "artist_vec"],
@@ -145,11 +158,8 @@ def fit(rows: DataFrame, max_depth: int = DEFAULT_MAX_DEPTH, num_trees: int = NU
                             None, 0.0, 0.0, 0)
     train = _coded(_coded(scaled.where(F.col("split") == "train"), album_levels, "album_name", "album"),
                    artist_levels, "artist_name", "artist").withColumn("label", F.col("popularity").cast("double"))
-    stats = rows.where(F.col("split") == "train").agg(
-        F.count(F.lit(1)).alias("n"), F.min("popularity").cast("double").alias("lo"),
-        F.max("popularity").cast("double").alias("hi"), F.avg("popularity").alias("mean")).first()
     trees, cuts = growth.grow(train, FT.NUMERIC_FEATURES, ["album_code", "artist_code"], num_trees, max_depth, seed)
-    parts.forest = _mllib_forest(spark, trees, cuts, parts.num_features, n_album, stats["mean"], max_depth, seed)
+    parts.forest = _mllib_forest(spark, path, trees, cuts, parts.num_features, n_album, stats["mean"])
     parts.label_min, parts.label_max, parts.train_rows = stats["lo"], stats["hi"], stats["n"]
     return parts
 
@@ -205,16 +215,16 @@ def regression_metrics(scored: DataFrame) -> DataFrame:
 
 def save(model: PopularityModel, path: str) -> None:
     """Save the encoder, the forest, the level tables and the bounds under ``path``."""
-    model.encoder.write().overwrite().save(f"{path}/encoder")
-    model.forest.write().overwrite().save(f"{path}/forest")
-    model.album_levels.write.mode("overwrite").parquet(f"{path}/album_levels")
-    model.artist_levels.write.mode("overwrite").parquet(f"{path}/artist_levels")
     spark = model.album_levels.sparkSession
     meta = {"bounds": model.bounds.bounds, "n_album": model.n_album, "n_artist": model.n_artist,
             "label_min": model.label_min, "label_max": model.label_max,
             "train_rows": model.train_rows}
-    spark.range(0, 1, 1, 1).select(F.lit(json.dumps(meta)).alias("meta")) \
-        .write.mode("overwrite").text(f"{path}/meta")
+    about = spark.range(0, 1, 1, 1).select(F.lit(json.dumps(meta)).alias("meta"))
+    together(spark, lambda: model.encoder.write().overwrite().save(f"{path}/encoder"),
+             lambda: model.forest.write().overwrite().save(f"{path}/forest"),
+             lambda: model.album_levels.write.mode("overwrite").parquet(f"{path}/album_levels"),
+             lambda: model.artist_levels.write.mode("overwrite").parquet(f"{path}/artist_levels"),
+             lambda: about.write.mode("overwrite").text(f"{path}/meta"))
 
 
 def load(spark: SparkSession, path: str) -> PopularityModel:

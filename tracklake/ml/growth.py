@@ -20,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tracklake.session import together
+
 MAX_BINS = 32
 ROWS_PER_PARTITION = 200_000
 MIN_ROWS_PER_PARTITION = 10_000
@@ -214,10 +216,12 @@ def grow(rows: DataFrame, numbers: list[str], names: list[str], num_trees: int,
     rows = rows.select(*numbers, *names, "label", F.xxhash64(F.lit(seed), *rows.columns).alias("draw")).checkpoint()
     count, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
     parts = max(-(-count // ROWS_PER_PARTITION), min(cores, -(-count // MIN_ROWS_PER_PARTITION)), 1)
-    cuts = thresholds(rows, numbers)
-    by_name = {c: rows.repartitionByRange(parts, c, "draw").checkpoint() for c in names}
-    roots = by_name[names[0]].mapInArrow(_root_sums(num_trees), "tree int, n double, s double, ss double") \
-        .groupBy("tree").agg(*[F.sum(c).alias(c) for c in SUMS]).orderBy("tree").collect()
+    roots = rows.mapInArrow(_root_sums(num_trees), "tree int, n double, s double, ss double") \
+        .groupBy("tree").agg(*[F.sum(c).alias(c) for c in SUMS]).orderBy("tree")
+    # All of these pass over the same stored rows and can do so at once.
+    cuts, roots, *dealt = together(rows.sparkSession, lambda: thresholds(rows, numbers), roots.collect,
+                                   *[rows.repartitionByRange(parts, c, "draw").checkpoint for c in names])
+    by_name = dict(zip(names, dealt))
     trees = [Tree((r.n, r.s, r.ss)) for r in roots]
     for level in range(max_depth):
         cells = None
